@@ -1,0 +1,40 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows."""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], min_rows: int, max_keys: int) -> DataFrame:
+    """The heaviest keys of ``df``: at most ``max_keys`` keys with ``min_rows`` rows or more.
+
+    The result never exceeds ``max_keys`` rows, so it is safe to broadcast.
+    Counting is a partial aggregation, cheap even for a key holding most rows.
+    """
+    return (df.groupBy(*on).count().where(F.col("count") >= F.lit(min_rows))
+            .orderBy(F.desc("count")).limit(max_keys)
+            .select(*on, F.lit(True).alias("_hot")))
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], spread_by: Sequence[str],
+                buckets: int = 64, min_rows: int = 200_000, max_keys: int = 1024) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``on`` that splits hot keys.
+
+    Rows of ``big`` under a hot key are spread over ``buckets`` salts by a hash of
+    ``spread_by``; the matching ``small`` rows are copied once per salt.  Other
+    keys keep salt 0 and join as usual.  The result equals the plain join.
+    """
+    on = list(on)
+    hot = F.broadcast(hot_keys(big, on, min_rows, max_keys))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
+    big_s = (big.join(hot, on, "left")
+             .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)).cast("int"))
+             .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_s = (small.join(hot, on, "left")
+               .withColumn("_salt", F.explode(copies).cast("int"))
+               .drop("_hot"))
+    return big_s.join(small_s, [*on, "_salt"]).drop("_salt")
