@@ -33,8 +33,9 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], spread_by:
     big_s = (big.join(hot, on, "left")
              .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)).cast("int"))
              .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    copies = (F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+              .otherwise(F.array(F.lit(0))).cast("array<int>"))
     small_s = (small.join(hot, on, "left")
-               .withColumn("_salt", F.explode(copies).cast("int"))
+               .withColumn("_salt", F.explode(copies))
                .drop("_hot"))
     return big_s.join(small_s, [*on, "_salt"]).drop("_salt")
