@@ -208,3 +208,82 @@ UNION ALL SELECT 'events', 'events_term_no_nulls', CAST(nulls AS BIGINT), nulls
 UNION ALL SELECT 'events', 'events_no_duplicate_rows', CAST(n - d AS BIGINT), n - d = 0 FROM s
 UNION ALL SELECT 'events', 'events_event_id_unique', CAST(n - ids AS BIGINT), n - ids = 0 FROM s
 """
+
+
+def interest_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged request's daily series rebuilt from the search log (long form)."""
+    from trendline.operators.request_scope import interest_per_request as rebuild
+
+    return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"))
+
+
+def service_interest_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service's interest rows for every request, reproduced from the log,
+    in the shape the service delivers them (one row per request and day)."""
+    from trendline.operators.request_scope import series_as_service_rows
+
+    kws = tracked_keywords(spark, tables_dir)
+    return series_as_service_rows(interest_per_request(spark, tables_dir), list(kws.keywords))
+
+
+def related_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Related-query scores of every logged request, rebuilt from its sessions."""
+    from trendline.operators.related import related_per_request as rebuild
+
+    return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"))
+
+
+REQUEST_WINDOWS_CTE = """req AS (
+    SELECT fetch_id, geo, category_id, tz_offset_min, keywords,
+           CASE search_type WHEN '' THEN 'web' WHEN 'youtube' THEN 'video'
+                            WHEN 'froogle' THEN 'shopping' ELSE search_type END AS type_key,
+           CAST((requested_at AT TIME ZONE 'UTC') - to_minutes(tz_offset_min) AS DATE) AS end_day,
+           CAST(regexp_extract(timeframe, '^today ([0-9]+)-m$', 1) AS INTEGER) * 30 AS days
+    FROM fetch_requests
+    WHERE regexp_matches(timeframe, '^today ([0-9]+)-m$') AND tz_offset_min BETWEEN -840 AND 840)"""
+
+SEARCH_IN_REQUEST = """(r.geo = '' OR e.geo = r.geo OR starts_with(e.geo, r.geo || '-'))
+         AND (r.category_id = 0 OR e.category_id = r.category_id)
+         AND e.search_type = r.type_key
+         AND CAST((e.ts AT TIME ZONE 'UTC') - to_minutes(r.tz_offset_min) AS DATE)
+             BETWEEN r.end_day - (r.days - 1) AND r.end_day"""
+
+INTEREST_PER_REQUEST_SQL = f"""
+WITH {REQUEST_WINDOWS_CTE},
+rk AS (SELECT fetch_id, generate_subscripts(keywords, 1) AS position, unnest(keywords) AS keyword,
+              end_day, days FROM req),
+f AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ts, geo, category_id, search_type, term) AS rn
+        FROM search_events WHERE term IN (SELECT keyword FROM rk)) x
+    WHERE rn = 1),
+hit AS (
+    SELECT r.fetch_id, e.term, CAST((e.ts AT TIME ZONE 'UTC') - to_minutes(r.tz_offset_min) AS DATE) AS day
+    FROM req r JOIN f e ON {SEARCH_IN_REQUEST}
+    WHERE e.term IN (SELECT keyword FROM rk WHERE rk.fetch_id = r.fetch_id)),
+cnt AS (SELECT fetch_id, term, day, count(*) AS n FROM hit GROUP BY ALL),
+spine AS (
+    SELECT fetch_id, position, keyword, end_day,
+           CAST(unnest(generate_series(end_day - (days - 1), end_day, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM rk),
+g AS (SELECT s.*, coalesce(c.n, 0) AS n FROM spine s
+      LEFT JOIN cnt c ON c.fetch_id = s.fetch_id AND c.term = s.keyword AND c.day = s.day),
+pk AS (SELECT *, max(n) OVER (PARTITION BY fetch_id) AS peak FROM g)
+SELECT fetch_id, day AS date, CAST(position AS INTEGER) AS position, keyword,
+       CAST((200 * n + peak) // (2 * peak) AS INTEGER) AS interest, day = end_day AS is_partial
+FROM pk WHERE peak > 0
+"""
+
+RELATED_PER_REQUEST_SQL = f"""
+WITH {REQUEST_WINDOWS_CTE},
+p AS (SELECT DISTINCT r.fetch_id, e.session_id, e.term
+      FROM req r JOIN search_events e ON {SEARCH_IN_REQUEST}
+      WHERE e.term IS NOT NULL),
+rk AS (SELECT DISTINCT fetch_id, unnest(keywords) AS kw FROM req),
+k AS (SELECT p.fetch_id, p.session_id, p.term AS kw FROM p JOIN rk ON rk.fetch_id = p.fetch_id AND rk.kw = p.term),
+c AS (SELECT k.fetch_id, k.kw AS source_keyword, p.term AS query, count(*) AS n
+      FROM k JOIN p ON p.fetch_id = k.fetch_id AND p.session_id = k.session_id
+      WHERE p.term <> k.kw GROUP BY ALL),
+s AS (SELECT *, max(n) OVER (PARTITION BY fetch_id, source_keyword) AS peak FROM c)
+SELECT fetch_id, query, CAST((200 * n + peak) // (2 * peak) AS INTEGER) AS value, source_keyword FROM s
+"""
