@@ -75,12 +75,17 @@ def interest_over_time(events: DataFrame, keywords: Sequence[str] | KeywordSet,
     counts = hits.groupBy(*scope, "day").agg(
         *[F.count_if(F.col("term") == F.lit(k)).alias(f"_n{i}") for i, k in enumerate(kws)])
     days = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
+    zeros = [F.lit(0).cast("long").alias(f"_n{i}") for i in range(len(kws))]
     if scope:
-        spine = counts.select(*scope).distinct().select(*scope, days)
+        spine = counts.select(*scope).distinct().select(*scope, days, *zeros)
     else:
-        spine = events.sparkSession.range(1).select(days)
-    filled = spine.join(counts, [*scope, "day"], "left")
-    ns = [F.coalesce(F.col(f"_n{i}"), F.lit(0)) for i in range(len(kws))]
+        spine = events.sparkSession.range(1).select(days, *zeros)
+    # Every date of the range gets a row: the spine adds zero counts, and the sum
+    # per (scope, day) keeps the real counts (a union and one aggregation; null
+    # scope values group like any other).
+    filled = counts.unionByName(spine).groupBy(*scope, "day").agg(
+        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(kws))])
+    ns = [F.col(f"_n{i}") for i in range(len(kws))]
     # One series is bounded by the date range, so its peak is a window over it.
     peak = F.max(F.greatest(*ns) if len(ns) > 1 else ns[0]).over(Window.partitionBy(*scope))
     scored = filled.select(*scope, "day", *[n.alias(f"_n{i}") for i, n in enumerate(ns)],
@@ -106,14 +111,18 @@ def keyword_day_counts(events: DataFrame, keywords: Sequence[str] | KeywordSet)
 
 
 def approx_sessions_per_keyword_day(events: DataFrame, keywords: Sequence[str] | KeywordSet,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Distinct sessions per UTC day and keyword, estimated with HyperLogLog++.
-
-    Each task ships one fixed-size sketch per cell instead of every distinct
-    session id, so the shuffle no longer grows with the number of sessions.
-    With ``rsd=0.01`` the relative standard error is about 1%.
+                                    lg_config_k: int = 12) -> DataFrame:
+    """Distinct sessions per UTC day and keyword, estimated with HLL sketches.
+
+    Each task ships one small, mergeable sketch per cell instead of every
+    distinct session id, so the shuffle stops growing with the number of
+    sessions.  While a cell is small the sketch keeps exact hash coupons, so
+    small counts come out (almost always) exact; with ``lg_config_k=12`` the
+    relative standard error of large counts is about 1.6%.
     """
     kws = KeywordSet.of(keywords)
-    return (events.where(F.col("term").isin(list(kws.keywords)))
-            .groupBy(utc_date("ts").alias("date"), F.col("term").alias("keyword"))
-            .agg(F.approx_count_distinct("session_id", rsd).alias("sessions")))
+    sketches = (events.where(F.col("term").isin(list(kws.keywords)))
+                .groupBy(utc_date("ts").alias("date"), F.col("term").alias("keyword"))
+                .agg(F.hll_sketch_agg("session_id", lg_config_k).alias("sketch")))
+    return sketches.select("date", "keyword",
+                           F.hll_sketch_estimate("sketch").cast("long").alias("sessions"))

@@ -38,7 +38,7 @@ def keyword_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_sessions_per_keyword_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct sessions per UTC day and keyword (HyperLogLog++, ~1% error)."""
+    """Estimated distinct sessions per UTC day and keyword (HLL sketches, about 1.6% error)."""
     return I.approx_sessions_per_keyword_day(_events(spark, tables_dir),
                                              tracked_keywords(spark, tables_dir))
 
