@@ -196,14 +196,14 @@ def refresh_checks_sql(per_request: bool) -> str:
     return f"""
 WITH {RAW_TRENDS_CTE},
 {SILVER_KEYS_CTE},
-gold AS (SELECT {key}{parsed_date_sql('week')} AS pweek, "SEO", digital_marketing,
+gold AS (SELECT fetch_id, {parsed_date_sql('week')} AS pweek, "SEO", digital_marketing,
                 social_media_marketing, content_marketing, email_marketing FROM silver),
 rs AS (SELECT {key}count(*) AS raw_rows, count(*) FILTER (WHERE "SEO" IS NULL) AS raw_nulls FROM raw {group}),
 ss AS (SELECT {key}count(*) AS silver_rows,
               count(*) FILTER (WHERE "SEO" < 0 OR "SEO" > 100) AS silver_out,
               count(*) FILTER (WHERE {total} <= 0) AS gold_nonpos
        FROM silver {group}),
-gs AS (SELECT {key}count(*) - count(DISTINCT (pweek, "SEO", digital_marketing, social_media_marketing,
+gs AS (SELECT {key}count(*) - count(DISTINCT (fetch_id, pweek, "SEO", digital_marketing, social_media_marketing,
               content_marketing, email_marketing)) AS gold_dups FROM gold {group}),
 stats AS (SELECT * FROM rs {"FULL JOIN ss USING (fetch_id) FULL JOIN gs USING (fetch_id)" if per_request else ", ss, gs"})
     {rows}
