@@ -57,6 +57,6 @@ def test_best_and_rank_handle_nulls_and_ties(spark):
     df = spark.createDataFrame([(1.0, 3.0, 3.0, None)], "a double, b double, c double, d double")
     vals = [F.col(c) for c in "abcd"]
     names = ["zeta", "beta", "alpha", "gamma"]
-    row = df.select(best_by_value(vals, names), *rank_among(vals, names)).first()
+    row = df.select(best_by_value(vals, names), *rank_among(list("abcd"), names)).first()
     assert row[0] == "beta"          # tie of 3.0 goes to the earlier name in order
     assert list(row[1:]) == [3, 2, 1, 4]  # ranks: ties by name, null last

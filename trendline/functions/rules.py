@@ -27,13 +27,17 @@ def leading_keyword_adjacent(cols: Sequence[str]) -> Column:
 
 
 def best_by_value(values: Sequence[Column], names: Sequence[str]) -> Column:
-    """Name of the largest non-null value; ties go to the earlier name; null if all null."""
-    best_name, best_val = F.lit(None).cast("string"), F.lit(None)
-    for v, name in zip(values, names):
-        take = v.isNotNull() & (best_val.isNull() | (v > best_val))
-        best_name = F.when(take, F.lit(name)).otherwise(best_name)
-        best_val = F.when(take, v).otherwise(best_val)
-    return best_name
+    """Name of the largest non-null value; ties go to the earlier name; null if all null.
+
+    ``greatest`` skips null arguments, so each candidate is a struct of
+    ``(value, -position, name)`` present only when its value is not null.
+    """
+    candidates = [
+        F.when(v.isNotNull(), F.struct(v.alias("v"), F.lit(-i).alias("p"), F.lit(n).alias("n")))
+        for i, (v, n) in enumerate(zip(values, names))
+    ]
+    best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
+    return best.getField("n")
 
 
 def leading_keyword_max(cols: Sequence[str]) -> Column:
@@ -51,25 +55,25 @@ def row_total(cols: Sequence[str]) -> Column:
     return total
 
 
-def rank_among(values: Sequence[Column], names: Sequence[str]) -> list[Column]:
-    """Rank of each value within one row: highest first, nulls last, ties by name.
+def rank_among(values: Sequence[str], names: Sequence[str]) -> list[Column]:
+    """Rank of each value column within one row: highest first, nulls last, ties by name.
 
-    Names are compared by character code.  Returns one 1-based rank per value,
-    computed without a window, so a group's five keywords are ranked inside the
-    group's single aggregate row.
+    ``values`` are column names and ``names`` the labels compared (by character
+    code) to break ties.  Returns one 1-based rank per value, computed without a
+    window, so a group's keywords are ranked inside the group's single
+    aggregate row.  Each rank is one SQL expression, built in a single call.
     """
     ranks = []
     for i, (vi, ni) in enumerate(zip(values, names)):
-        before = F.lit(0)
+        a = f"`{vi}`"
+        terms = []
         for j, (vj, nj) in enumerate(zip(values, names)):
             if i == j:
                 continue
-            name_first = F.lit(nj < ni)
-            ahead = (
-                (vj.isNotNull() & vi.isNull())
-                | (vj.isNotNull() & vi.isNotNull() & ((vj > vi) | ((vj == vi) & name_first)))
-                | (vj.isNull() & vi.isNull() & name_first)
-            )
-            before = before + F.when(ahead, 1).otherwise(0)
-        ranks.append((before + 1).cast("int"))
+            b = f"`{vj}`"
+            first = "true" if nj < ni else "false"
+            ahead = (f"({b} IS NOT NULL AND ({a} IS NULL OR {b} > {a} OR ({b} = {a} AND {first})))"
+                     f" OR ({b} IS NULL AND {a} IS NULL AND {first})")
+            terms.append(f"CASE WHEN {ahead} THEN 1 ELSE 0 END")
+        ranks.append(F.expr(f"CAST(1 + {' + '.join(terms) or '0'} AS INT)"))
     return ranks

@@ -89,7 +89,7 @@ def keyword_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     grand = tots[0]
     for t in tots[1:]:
         grand = grand + t
-    ranks = rank_among(avgs, cols)
+    ranks = rank_among([f"_avg{i}" for i in range(len(cols))], cols)
     rows = [
         {
             "keyword": F.lit(c),

@@ -44,22 +44,36 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     partitions present in ``df`` are replaced (dynamic overwrite), so a key that
     produced no rows keeps its earlier files.
     """
-    writer = df.write.mode("overwrite").options(**_CSV_WRITE)
+    writer = _balanced(df, partition_by).write.mode("overwrite").options(**_CSV_WRITE)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the output partition key before a partitioned write.
+
+    The rebalance lets adaptive execution split a key with very many rows over
+    several writer tasks and merge small keys, so each folder gets few files
+    and no task writes a hot key alone.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV scan with inferred column types (schema inference reads the data once)."""
     return spark.read.options(**_CSV_READ).option("inferSchema", "true").csv(path)
 
 
-def _check_header(spark: SparkSession, path: str, schema: StructType,
+def _check_header(spark: SparkSession, files: Sequence[str], schema: StructType,
                   partition_cols: Sequence[str]) -> None:
     expected = [f.name for f in schema.fields if f.name not in set(partition_cols)]
-    found = [c for c in spark.read.options(**_CSV_READ).csv(path).columns
-             if c not in set(partition_cols)]
+    if not files:
+        return
+    # A header never spans lines, so the line-based reader reads just the
+    # first line of one file.
+    header_only = {k: v for k, v in _CSV_READ.items() if k != "multiLine"}
+    found = spark.read.options(**header_only).csv(files[0]).columns
     if found != expected:
         raise ValueError(f"CSV header {found} does not match declared columns {expected}")
 
@@ -69,15 +83,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
     """Headered CSV scan with a declared schema.
 
     The header must name the declared columns in order, case included; a
-    mismatch raises instead of silently binding columns by position.  Every file's
-    header is checked by the CSV reader, and the case-exact spelling is checked
-    up front.
+    mismatch raises instead of silently binding columns by position.  The CSV
+    reader checks every file's header while scanning, and the case-exact
+    spelling is checked up front on one file.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    _check_header(spark, path, schema, partition_cols)
-    return (spark.read.options(**_CSV_READ).option("enforceSchema", "false")
-            .schema(schema).csv(path))
+    df = (spark.read.options(**_CSV_READ).option("enforceSchema", "false")
+          .schema(schema).csv(path))
+    _check_header(spark, df.inputFiles(), schema, partition_cols)
+    return df
 
 
 def write_if_not_empty(df: DataFrame, sink) -> bool:
@@ -99,7 +114,7 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None,
     """
     if files:
         df = df.coalesce(files)
-    writer = df.write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
@@ -116,7 +131,7 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet",
     With a versioned format such as ``delta`` the previous version stays
     readable; plain Parquet keeps no history.
     """
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = _balanced(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
