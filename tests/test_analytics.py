@@ -145,3 +145,19 @@ def test_stage_counts_and_preview(spark, h1):
     assert counts == {"raw": 12, "clean": 10}
     top = preview(with_parsed_week(h1), [F.col("week").asc_nulls_last(), "SEO"], 2).collect()
     assert [r.week for r in top] == [dt.date(2026, 1, 4), dt.date(2026, 1, 5)]
+
+
+def test_column_steps_compose_to_silver(spark, h1):
+    from trendline.operators.cleaning import (
+        add_day_of_week, add_loaded_at, add_month, add_top_keyword, add_total_interest, parse_date)
+    from trendline.operators.reshape import drop_incomplete
+    from trendline.operators.analytics import deduplicate
+
+    steps = (h1.transform(deduplicate).transform(drop_incomplete).transform(parse_date)
+             .transform(add_day_of_week).transform(add_month)
+             .transform(lambda d: add_top_keyword(d, COLS))
+             .transform(lambda d: add_total_interest(d, COLS))
+             .transform(lambda d: add_loaded_at(d, AT)))
+    composed = sorted(tuple(r) for r in steps.drop("loaded_at").collect())
+    direct = sorted(tuple(r) for r in build_silver(h1, KEYWORDS, at=AT).drop("loaded_at").collect())
+    assert composed == direct

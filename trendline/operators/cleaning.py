@@ -23,6 +23,31 @@ def load_time(at: _dt.datetime | None = None) -> Column:
     return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
 
 
+def parse_date(df: DataFrame, date: str = "week") -> DataFrame:
+    """Replace the date column by its strictly parsed date (null when unparseable)."""
+    return df.withColumn(date, parse_date_text(_q(date)))
+
+
+def add_day_of_week(df: DataFrame, date: str = "week", name: str = "day_of_week") -> DataFrame:
+    """Day of week of the date, Sunday 1 to Saturday 7."""
+    return df.withColumn(name, F.dayofweek(_q(date)))
+
+
+def add_month(df: DataFrame, date: str = "week", name: str = "month") -> DataFrame:
+    """Month of the date, 1 to 12."""
+    return df.withColumn(name, F.month(_q(date)))
+
+
+def add_total_interest(df: DataFrame, cols: Sequence[str], name: str = "total_interest") -> DataFrame:
+    """Sum of the keyword scores of each row; null if any score is null."""
+    return df.withColumn(name, row_total(cols).cast("int"))
+
+
+def add_loaded_at(df: DataFrame, at: _dt.datetime | None = None, name: str = "loaded_at") -> DataFrame:
+    """One load timestamp for every row of the run."""
+    return df.withColumn(name, load_time(at))
+
+
 def add_top_keyword(df: DataFrame, cols: Sequence[str], rule: str = "adjacent",
                     name: str = "top_keyword") -> DataFrame:
     """Leading keyword of each row by the neighbour rule (default) or the row maximum."""
