@@ -55,14 +55,9 @@ def row_total(cols: Sequence[str]) -> Column:
     return total
 
 
-def rank_among(values: Sequence[str], names: Sequence[str]) -> list[Column]:
-    """Rank of each value column within one row: highest first, nulls last, ties by name.
-
-    ``values`` are column names and ``names`` the labels compared (by character
-    code) to break ties.  Returns one 1-based rank per value, computed without a
-    window, so a group's keywords are ranked inside the group's single
-    aggregate row.  Each rank is one SQL expression, built in a single call.
-    """
+def rank_sql(values: Sequence[str], names: Sequence[str]) -> list[str]:
+    """SQL expressions ranking value columns within one row: highest first, nulls
+    last, ties by name (compared by character code).  One rank per value."""
     ranks = []
     for i, (vi, ni) in enumerate(zip(values, names)):
         a = f"`{vi}`"
@@ -75,5 +70,16 @@ def rank_among(values: Sequence[str], names: Sequence[str]) -> list[Column]:
             ahead = (f"({b} IS NOT NULL AND ({a} IS NULL OR {b} > {a} OR ({b} = {a} AND {first})))"
                      f" OR ({b} IS NULL AND {a} IS NULL AND {first})")
             terms.append(f"CASE WHEN {ahead} THEN 1 ELSE 0 END")
-        ranks.append(F.expr(f"CAST(1 + {' + '.join(terms) or '0'} AS INT)"))
+        ranks.append(f"CAST(1 + {' + '.join(terms) or '0'} AS INT)")
     return ranks
+
+
+def rank_among(values: Sequence[str], names: Sequence[str]) -> list[Column]:
+    """Rank of each value column within one row: highest first, nulls last, ties by name.
+
+    ``values`` are column names and ``names`` the labels compared (by character
+    code) to break ties.  Returns one 1-based rank per value, computed without a
+    window, so a group's keywords are ranked inside the group's single
+    aggregate row.
+    """
+    return [F.expr(r) for r in rank_sql(values, names)]

@@ -13,8 +13,8 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendline.functions.rules import best_by_value, rank_among
-from trendline.operators.reshape import to_rows
+from trendline.functions.rules import best_by_value, rank_sql
+from trendline.operators.reshape import _sql_literal, to_rows_sql
 
 
 def _q(name: str) -> Column:
@@ -84,23 +84,20 @@ def keyword_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
         aggs.append(F.avg(_q(c)).alias(f"_avg{i}"))
         aggs.append(F.coalesce(F.sum(_q(c)), F.lit(0)).cast("long").alias(f"_tot{i}"))
     wide = _group_agg(df, by, aggs)
-    avgs = [F.col(f"_avg{i}") for i in range(len(cols))]
-    tots = [F.col(f"_tot{i}") for i in range(len(cols))]
-    grand = tots[0]
-    for t in tots[1:]:
-        grand = grand + t
-    ranks = rank_among([f"_avg{i}" for i in range(len(cols))], cols)
+    n = len(cols)
+    grand = " + ".join(f"_tot{i}" for i in range(n))
+    ranks = rank_sql([f"_avg{i}" for i in range(n)], cols)
     rows = [
         {
-            "keyword": F.lit(c),
-            "avg_interest": avgs[i].cast("double"),
-            "total_interest": tots[i],
-            "share": F.try_divide(tots[i], grand).cast("double"),
+            "keyword": _sql_literal(c),
+            "avg_interest": f"CAST(_avg{i} AS DOUBLE)",
+            "total_interest": f"_tot{i}",
+            "share": f"CAST(try_divide(_tot{i}, {grand}) AS DOUBLE)",
             "rank": ranks[i],
         }
         for i, c in enumerate(cols)
     ]
-    return to_rows(wide, list(by), rows)
+    return to_rows_sql(wide, list(by), rows)
 
 
 def keyword_means(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -133,9 +130,9 @@ def keyword_peaks_and_means(df: DataFrame, cols: Sequence[str],
         aggs.append(F.max(_q(c)).alias(f"_max{i}"))
         aggs.append(rounded_mean_expr(_q(c)).alias(f"_avg{i}"))
     wide = _group_agg(df, by, aggs)
-    rows = [{"keyword": F.lit(c), "peak_interest": F.col(f"_max{i}").cast("int"),
-             "avg_interest": F.col(f"_avg{i}").cast("double")} for i, c in enumerate(cols)]
-    return to_rows(wide, list(by), rows)
+    rows = [{"keyword": _sql_literal(c), "peak_interest": f"CAST(_max{i} AS INT)",
+             "avg_interest": f"CAST(_avg{i} AS DOUBLE)"} for i, c in enumerate(cols)]
+    return to_rows_sql(wide, list(by), rows)
 
 
 def kpi_summary(df: DataFrame, focus: str, cols: Sequence[str], by: Sequence[str] = (),

@@ -107,3 +107,20 @@ def to_rows(df: DataFrame, keep: Sequence[str], rows: Sequence[dict[str, Column]
     """
     structs = [F.struct(*[expr.alias(name) for name, expr in r.items()]) for r in rows]
     return df.select(*[_q(c) for c in keep], F.inline(F.array(*structs)))
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def to_rows_sql(df: DataFrame, keep: Sequence[str], rows: Sequence[dict[str, str]]) -> DataFrame:
+    """``to_rows`` with each output column given as a SQL expression string.
+
+    The whole fan-out is one projection built in a single call.
+    """
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"{_sql_literal(name)}, {expr}" for name, expr in r.items()) + ")"
+        for r in rows)
+    return df.selectExpr(*[f"`{c}`" for c in keep], f"inline(array({structs}))")

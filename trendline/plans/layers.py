@@ -143,6 +143,20 @@ def load_raw_related(spark: SparkSession, path: str) -> DataFrame:
     return df.select("query", "value", "source_keyword", "fetch_id")
 
 
+def land_raw(trend_rows: DataFrame, related_rows: DataFrame | None, requests: DataFrame | None,
+             paths: LayerPaths, keywords: Sequence[str] | KeywordSet | None = None
+             ) -> tuple[StageResult, StageResult | None]:
+    """Land both raw tables: trends first, then related queries if any came back.
+
+    Related lists are optional (``None`` when they could not be fetched); the
+    trends are landed before they are touched, so a related failure never undoes
+    the trends landing.
+    """
+    trends = land_raw_trends(trend_rows, requests, paths, keywords)
+    related = land_raw_related(related_rows, paths, requests) if related_rows is not None else None
+    return trends, related
+
+
 def write_silver(spark: SparkSession, paths: LayerPaths,
                  keywords: Sequence[str] | KeywordSet | None = None, rule: str = "adjacent",
                  at: _dt.datetime | None = None, files: int | None = None) -> StageResult:
