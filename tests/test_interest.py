@@ -99,3 +99,16 @@ def test_approx_sessions_within_error(spark, data_dir):
     assert all(e <= 0.15 for e in errors)
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
     assert all(v > 0 for v in approx.values())
+
+
+def test_replica_vs_published_lines_up_delivered_and_rebuilt(spark, data_dir):
+    from trendline.plans.search_log import interest_per_request, replica_vs_published
+
+    d = f"{data_dir}/sf0.01"
+    out = replica_vs_published(spark, d)
+    rebuilt = interest_per_request(spark, d)
+    assert out.where("replica IS NOT NULL").select("fetch_id", "date", "keyword").distinct().count() \
+        == rebuilt.count()
+    bad = out.where("published IS NOT NULL AND replica IS NOT NULL AND abs_diff != abs(published - replica)")
+    assert bad.count() == 0
+    assert out.where("published IS NOT NULL").count() > 0

@@ -287,3 +287,28 @@ c AS (SELECT k.fetch_id, k.kw AS source_keyword, p.term AS query, count(*) AS n
 s AS (SELECT *, max(n) OVER (PARTITION BY fetch_id, source_keyword) AS peak FROM c)
 SELECT fetch_id, query, CAST((200 * n + peak) // (2 * peak) AS INTEGER) AS value, source_keyword FROM s
 """
+
+
+def replica_vs_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, day and keyword: the delivered score next to the score rebuilt
+    from the log, and their absolute difference.
+
+    Delivered rows are matched on their parsed date; copies of a delivered row
+    count once, and a request day delivered with two different scores gives one
+    row per delivered score.
+    """
+    from trendline.functions.dates import parse_date_text
+
+    kws = tracked_keywords(spark, tables_dir)
+    delivered = read_table(spark, tables_dir, "trend_rows")
+    cols = [c.lower() for c in kws.columns]
+    long = (delivered.select("fetch_id", parse_date_text("date").alias("date"), *cols)
+            .where(F.col("date").isNotNull()).distinct()
+            .unpivot(["fetch_id", "date"], cols, "column", "published"))
+    names = F.create_map(*[x for k in kws for x in (F.lit(k.replace(" ", "_").lower()), F.lit(k))])
+    published = long.select("fetch_id", "date", names[F.col("column")].alias("keyword"), "published")
+    replica = interest_per_request(spark, tables_dir).select(
+        "fetch_id", "date", "keyword", F.col("interest").alias("replica"))
+    return (published.join(replica, ["fetch_id", "date", "keyword"], "full")
+            .select("fetch_id", "date", "keyword", "published", "replica",
+                    F.abs(F.col("published") - F.col("replica")).alias("abs_diff")))
