@@ -112,3 +112,16 @@ def test_replica_vs_published_lines_up_delivered_and_rebuilt(spark, data_dir):
     bad = out.where("published IS NOT NULL AND replica IS NOT NULL AND abs_diff != abs(published - replica)")
     assert bad.count() == 0
     assert out.where("published IS NOT NULL").count() > 0
+
+
+def test_ranking_from_the_log_is_empty_without_matches(spark, scratch):
+    from trendline.plans.search_log import events_keyword_ranking
+
+    # A made-up table folder whose log never searches a tracked keyword.
+    import os
+    _log(spark).where("term IS NULL OR term != 'SEO'").where("term IS NULL OR term != 'email marketing'") \
+        .write.parquet(os.path.join(scratch, "search_events.parquet"))
+    spark.createDataFrame([(1, "SEO", "SEO", dt.date(2024, 11, 4))],
+                          "position int, keyword string, column_name string, added_on date") \
+        .write.parquet(os.path.join(scratch, "tracked_keywords.parquet"))
+    assert events_keyword_ranking(spark, scratch).count() == 0

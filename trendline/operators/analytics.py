@@ -70,20 +70,24 @@ def _group_agg(df: DataFrame, by: Sequence[str], aggs: list[Column]) -> DataFram
     return df.groupBy(*[_q(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
 
 
-def keyword_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def keyword_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
+                    keep_empty: bool = True) -> DataFrame:
     """Per group and keyword: mean, total, share of the group total and rank.
 
     ``avg_interest`` skips nulls (null when a keyword has no score);
     ``total_interest`` is 0 rather than null over no scores; ``share`` is null when
     the group total is 0; ``rank`` orders by mean descending, nulls last, ties by
-    keyword name.
+    keyword name.  Over no rows at all the keywords still get rows (zero totals),
+    unless ``keep_empty`` is false.
     """
     cols = _cols(cols)
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.avg(_q(c)).alias(f"_avg{i}"))
         aggs.append(F.coalesce(F.sum(_q(c)), F.lit(0)).cast("long").alias(f"_tot{i}"))
     wide = _group_agg(df, by, aggs)
+    if not keep_empty:
+        wide = wide.where(F.col("_rows") > 0)
     n = len(cols)
     grand = " + ".join(f"_tot{i}" for i in range(n))
     ranks = rank_sql([f"_avg{i}" for i in range(n)], cols)

@@ -71,9 +71,17 @@ def build_silver_max_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Land, build silver, publish gold; return gold as read back."""
-    paths = _land_and_silver(spark, tables_dir, "publish_gold")
-    return L.publish_gold(spark, paths, fmt).data
+    """Land, build silver, publish gold; return gold as read back.
+
+    Raises when the published row count differs from silver's.
+    """
+    paths = _paths(spark, "publish_gold")
+    L.land_raw_trends(read_table(spark, tables_dir, "trend_rows"), None, paths, TRACKED)
+    silver = L.write_silver(spark, paths, TRACKED)
+    gold = L.publish_gold(spark, paths, fmt)
+    if gold.rows != silver.rows:
+        raise RuntimeError(f"gold holds {gold.rows} rows but silver {silver.rows}")
+    return gold.data
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet"):

@@ -85,7 +85,7 @@ def events_keyword_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     kws = tracked_keywords(spark, tables_dir)
     series = I.interest_over_time(_events(spark, tables_dir), kws, SERIES_START, SERIES_END)
     silver = build_silver(_series_to_wide(series, kws), kws, keys=())
-    return keyword_summary(silver, kws.columns)
+    return keyword_summary(silver, kws.columns, keep_empty=False)
 
 
 def interest_long_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
