@@ -9,13 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings every trendline job relies on: UTC session time, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion
-# guarded by measured sizes) and dynamic partition overwrite for per-key layers.
+# guarded by measured sizes), dynamic partition overwrite for per-key layers and
+# an off-heap state store for streaming.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (per-search dedupe keys, per-day counts) lives in RocksDB
+    # off the JVM heap, so large state does not pressure executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
