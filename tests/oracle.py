@@ -31,8 +31,12 @@ def _key(row):
 def duck_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    import os
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        if os.path.exists(f"{tables_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet/**/*.parquet')"
+                        if os.path.isdir(f"{tables_dir}/{t}.parquet") else
+                        f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=_key)
