@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from trendline.operators.cleaning import build_silver
 from trendline.operators.quality import (

@@ -4,7 +4,6 @@ neither loses nor double-counts anything."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from trendline.operators.interest import keyword_day_counts
 from trendline.streaming import jobs

@@ -7,9 +7,8 @@ from typing import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendline.functions.columns import col_of
 
-def _c(name: str) -> Column:
-    return F.col(f"`{name}`")
 
 
 def leading_keyword_adjacent(cols: Sequence[str]) -> Column:
@@ -22,7 +21,7 @@ def leading_keyword_adjacent(cols: Sequence[str]) -> Column:
     cols = list(cols)
     expr = F.lit(cols[-1])
     for left, right in reversed(list(zip(cols[:-1], cols[1:]))):
-        expr = F.when(_c(left) >= _c(right), F.lit(left)).otherwise(expr)
+        expr = F.when(col_of(left) >= col_of(right), F.lit(left)).otherwise(expr)
     return expr
 
 
@@ -43,15 +42,15 @@ def best_by_value(values: Sequence[Column], names: Sequence[str]) -> Column:
 def leading_keyword_max(cols: Sequence[str]) -> Column:
     """The keyword with the row's largest score; ties go to the earlier keyword."""
     cols = list(cols)
-    return best_by_value([_c(c) for c in cols], cols)
+    return best_by_value([col_of(c) for c in cols], cols)
 
 
 def row_total(cols: Sequence[str]) -> Column:
     """Sum of the keyword scores of a row; null if any score is null."""
     cols = list(cols)
-    total = _c(cols[0])
+    total = col_of(cols[0])
     for c in cols[1:]:
-        total = total + _c(c)
+        total = total + col_of(c)
     return total
 
 

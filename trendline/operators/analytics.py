@@ -13,13 +13,11 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendline.functions.columns import col_of
 from trendline.functions.rules import best_by_value, rank_sql
 from trendline.operators.reshape import _sql_literal, to_rows_sql
 
 
-def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
-
 
 def _cols(cols: Sequence[str]) -> list[str]:
     cols = list(cols)
@@ -48,13 +46,13 @@ def deduplicate(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame
 
 def date_bounds(df: DataFrame, date: str, by: Sequence[str] = ()) -> DataFrame:
     """First and last date, per group when ``by`` is given."""
-    aggs = [F.min(_q(date)).alias("first_date"), F.max(_q(date)).alias("last_date")]
+    aggs = [F.min(col_of(date)).alias("first_date"), F.max(col_of(date)).alias("last_date")]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
 def peak_interest(df: DataFrame, kw: str) -> DataFrame:
     """Largest score of one keyword (null over no rows)."""
-    return df.agg(F.max(_q(kw)).alias("peak_interest"))
+    return df.agg(F.max(col_of(kw)).alias("peak_interest"))
 
 
 def rounded_mean_expr(c: Column) -> Column:
@@ -63,11 +61,11 @@ def rounded_mean_expr(c: Column) -> Column:
 
 
 def rounded_mean(df: DataFrame, kw: str) -> DataFrame:
-    return df.agg(rounded_mean_expr(_q(kw)).alias("avg_interest"))
+    return df.agg(rounded_mean_expr(col_of(kw)).alias("avg_interest"))
 
 
 def _group_agg(df: DataFrame, by: Sequence[str], aggs: list[Column]) -> DataFrame:
-    return df.groupBy(*[_q(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
+    return df.groupBy(*[col_of(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
 
 
 def keyword_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
@@ -83,8 +81,8 @@ def keyword_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
     cols = _cols(cols)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs.append(F.avg(_q(c)).alias(f"_avg{i}"))
-        aggs.append(F.coalesce(F.sum(_q(c)), F.lit(0)).cast("long").alias(f"_tot{i}"))
+        aggs.append(F.avg(col_of(c)).alias(f"_avg{i}"))
+        aggs.append(F.coalesce(F.sum(col_of(c)), F.lit(0)).cast("long").alias(f"_tot{i}"))
     wide = _group_agg(df, by, aggs)
     if not keep_empty:
         wide = wide.where(F.col("_rows") > 0)
@@ -131,8 +129,8 @@ def keyword_peaks_and_means(df: DataFrame, cols: Sequence[str],
     cols = _cols(cols)
     aggs = []
     for i, c in enumerate(cols):
-        aggs.append(F.max(_q(c)).alias(f"_max{i}"))
-        aggs.append(rounded_mean_expr(_q(c)).alias(f"_avg{i}"))
+        aggs.append(F.max(col_of(c)).alias(f"_max{i}"))
+        aggs.append(rounded_mean_expr(col_of(c)).alias(f"_avg{i}"))
     wide = _group_agg(df, by, aggs)
     rows = [{"keyword": _sql_literal(c), "peak_interest": f"CAST(_max{i} AS INT)",
              "avg_interest": f"CAST(_avg{i} AS DOUBLE)"} for i, c in enumerate(cols)]
@@ -150,11 +148,11 @@ def kpi_summary(df: DataFrame, focus: str, cols: Sequence[str], by: Sequence[str
     if focus not in cols:
         raise ValueError(f"focus {focus!r} is not one of the keyword columns")
     days, peak, avg, top = names
-    means = [F.avg(_q(c)) for c in cols]
+    means = [F.avg(col_of(c)) for c in cols]
     aggs = [
         F.count(F.lit(1)).alias(days),
-        F.max(_q(focus)).cast("int").alias(peak),
-        rounded_mean_expr(_q(focus)).cast("double").alias(avg),
+        F.max(col_of(focus)).cast("int").alias(peak),
+        rounded_mean_expr(col_of(focus)).cast("double").alias(avg),
         best_by_value(means, cols).alias(top),
     ]
     return _group_agg(df, by, aggs)

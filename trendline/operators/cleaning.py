@@ -8,14 +8,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendline.functions.columns import col_of
 from trendline.functions.dates import parse_date_text
 from trendline.functions.rules import leading_keyword_adjacent, leading_keyword_max, row_total
 from trendline.keywords import KeywordSet
 
 
-def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
-
 
 def load_time(at: _dt.datetime | None = None) -> Column:
     """One load timestamp for the whole query (``current_timestamp`` is fixed per
@@ -25,17 +23,17 @@ def load_time(at: _dt.datetime | None = None) -> Column:
 
 def parse_date(df: DataFrame, date: str = "week") -> DataFrame:
     """Replace the date column by its strictly parsed date (null when unparseable)."""
-    return df.withColumn(date, parse_date_text(_q(date)))
+    return df.withColumn(date, parse_date_text(col_of(date)))
 
 
 def add_day_of_week(df: DataFrame, date: str = "week", name: str = "day_of_week") -> DataFrame:
     """Day of week of the date, Sunday 1 to Saturday 7."""
-    return df.withColumn(name, F.dayofweek(_q(date)))
+    return df.withColumn(name, F.dayofweek(col_of(date)))
 
 
 def add_month(df: DataFrame, date: str = "week", name: str = "month") -> DataFrame:
     """Month of the date, 1 to 12."""
-    return df.withColumn(name, F.month(_q(date)))
+    return df.withColumn(name, F.month(col_of(date)))
 
 
 def add_total_interest(df: DataFrame, cols: Sequence[str], name: str = "total_interest") -> DataFrame:
@@ -75,12 +73,12 @@ def build_silver(raw: DataFrame, keywords: Sequence[str] | KeywordSet | None = N
     kws = KeywordSet.of(keywords)
     cols = kws.columns
     base = [*keys, date, *cols]
-    clean = raw.select(*[_q(c) for c in base]).dropDuplicates().dropna("any")
-    week = parse_date_text(_q(date))
+    clean = raw.select(*[col_of(c) for c in base]).dropDuplicates().dropna("any")
+    week = parse_date_text(col_of(date))
     return clean.select(
-        *[_q(k) for k in keys],
+        *[col_of(k) for k in keys],
         week.alias("week"),
-        *[_q(c) for c in cols],
+        *[col_of(c) for c in cols],
         F.dayofweek(week).alias("day_of_week"),
         F.month(week).alias("month"),
         (leading_keyword_adjacent(cols) if rule == "adjacent" else leading_keyword_max(cols))

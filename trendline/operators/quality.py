@@ -15,12 +15,10 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendline.functions.columns import col_of
 from trendline.operators.reshape import to_rows
 
 
-def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,10 +100,10 @@ def _stat(df: DataFrame, rule: Rule) -> Column | None:
     if rule.kind == "has_column":
         return None
     if rule.kind == "unique_rows":
-        return F.count(F.lit(1)) - F.count_distinct(F.struct(*[_q(c) for c in df.columns]))
+        return F.count(F.lit(1)) - F.count_distinct(F.struct(*[col_of(c) for c in df.columns]))
     if rule.column not in cols:
         return None
-    c = _q(rule.column)
+    c = col_of(rule.column)
     if rule.kind == "not_null":
         is_float = dict(df.dtypes)[rule.column] in ("float", "double")
         return F.count_if(c.isNull() | F.isnan(c)) if is_float else F.count_if(c.isNull())
@@ -163,7 +161,7 @@ def quality_report(layers: Mapping[str, DataFrame], rules: Mapping[str, Sequence
             aggs.append(F.count(F.lit(1)).cast("long").alias(key))
         if not aggs:
             continue
-        grouped = df.groupBy(*[_q(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
+        grouped = df.groupBy(*[col_of(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
         stat_cols = [c for c in grouped.columns if c.startswith("s_")]
         long_parts.append(to_rows(grouped, by, [{"slot": F.lit(k), "v": F.col(k)} for k in stat_cols]))
     stats = long_parts[0]

@@ -7,13 +7,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendline.functions.columns import col_of
 from trendline.functions.dates import parse_date_text
 from trendline.keywords import KeywordSet, column_name
 
 
-def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
-
 
 def drop_optional(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop columns that may be absent (a missing column is ignored); rows stay."""
@@ -22,8 +20,8 @@ def drop_optional(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def name_time_column(df: DataFrame, src: str = "date", dst: str = "week") -> DataFrame:
     """Make the time column the first column, renamed from ``src`` to ``dst``."""
-    rest = [_q(c) for c in df.columns if c != src]
-    return df.select(_q(src).alias(dst), *rest)
+    rest = [col_of(c) for c in df.columns if c != src]
+    return df.select(col_of(src).alias(dst), *rest)
 
 
 def normalize_names(df: DataFrame, keywords: Sequence[str] | KeywordSet) -> DataFrame:
@@ -48,7 +46,7 @@ def filter_dates(df: DataFrame, date: str, start=None, end=None) -> DataFrame:
 
     Rows with a null date fall outside every range.
     """
-    c = _q(date)
+    c = col_of(date)
     cond = c.isNotNull()
     if start is not None:
         cond = cond & (c >= F.lit(start).cast("date"))
@@ -61,7 +59,7 @@ def select_keywords(df: DataFrame, id_cols: Sequence[str], selected: Sequence[st
     """Keep the identifying columns and a non-empty subset of keyword columns."""
     if not selected:
         raise ValueError("select at least one keyword")
-    return df.select(*[_q(c) for c in id_cols], *[_q(c) for c in selected])
+    return df.select(*[col_of(c) for c in id_cols], *[col_of(c) for c in selected])
 
 
 def to_long(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str],
@@ -69,7 +67,7 @@ def to_long(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str],
     """Wide to long: one row per input row and keyword column; null scores stay."""
     if not cols:
         raise ValueError("select at least one keyword")
-    return df.unpivot([_q(c) for c in id_cols], [_q(c) for c in cols], name, value)
+    return df.unpivot([col_of(c) for c in id_cols], [col_of(c) for c in cols], name, value)
 
 
 def related_for(df: DataFrame, keyword: str) -> DataFrame:
@@ -87,15 +85,15 @@ def raw_trends(trend_rows: DataFrame, keywords: Sequence[str] | KeywordSet | Non
     """
     kws = KeywordSet.of(keywords)
     return trend_rows.select(
-        *[_q(c) for c in keep],
+        *[col_of(c) for c in keep],
         F.col("date").alias("week"),
-        *[_q(c.lower()).alias(c) for c in kws.columns],
+        *[col_of(c.lower()).alias(c) for c in kws.columns],
     )
 
 
 def with_parsed_week(df: DataFrame, src: str = "week", dst: str = "week") -> DataFrame:
     """Replace (or add) the week column by its strictly parsed date."""
-    return df.withColumn(dst, parse_date_text(_q(src)))
+    return df.withColumn(dst, parse_date_text(col_of(src)))
 
 
 def to_rows(df: DataFrame, keep: Sequence[str], rows: Sequence[dict[str, Column]]) -> DataFrame:
@@ -106,7 +104,7 @@ def to_rows(df: DataFrame, keep: Sequence[str], rows: Sequence[dict[str, Column]
     same stage, with no shuffle.
     """
     structs = [F.struct(*[expr.alias(name) for name, expr in r.items()]) for r in rows]
-    return df.select(*[_q(c) for c in keep], F.inline(F.array(*structs)))
+    return df.select(*[col_of(c) for c in keep], F.inline(F.array(*structs)))
 
 
 def _sql_literal(value) -> str:

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendline.functions.dates import parse_date_text
 from trendline.operators.analytics import keyword_peaks_and_means, keyword_summary, kpi_summary
