@@ -121,3 +121,15 @@ def test_ranking_from_the_log_is_empty_without_matches(spark, scratch):
                           "position int, keyword string, column_name string, added_on date") \
         .write.parquet(os.path.join(scratch, "tracked_keywords.parquet"))
     assert events_keyword_ranking(spark, scratch).count() == 0
+
+
+def test_log_operators_accept_other_column_names(spark):
+    renamed = _log(spark).withColumnsRenamed({"ts": "made_at", "term": "query", "event_id": "id"})
+    a = {tuple(r) for r in keyword_day_counts(renamed, ["SEO"], ts="made_at", term="query",
+                                              event_key="id").collect()}
+    b = {tuple(r) for r in keyword_day_counts(_log(spark), ["SEO"]).collect()}
+    assert a == b and a
+    s1 = interest_over_time(renamed, ["SEO"], "2025-01-01", "2025-01-04", ts="made_at",
+                            term="query", event_key="id").collect()
+    s2 = interest_over_time(_log(spark), ["SEO"], "2025-01-01", "2025-01-04").collect()
+    assert sorted(map(tuple, s1)) == sorted(map(tuple, s2))

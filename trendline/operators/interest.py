@@ -58,16 +58,27 @@ def matching_searches(events: DataFrame, keywords: Sequence[str] | KeywordSet,
     return ev.select("event_id", "session_id", *scope, "term", day.alias("day"))
 
 
+def _standard_names(events: DataFrame, ts: str, term: str, event_key: str,
+                    session: str = "session_id") -> DataFrame:
+    """Rename the log's columns to the names the operators use."""
+    mapping = {src: dst for src, dst in ((ts, "ts"), (term, "term"), (event_key, "event_id"),
+                                         (session, "session_id")) if src != dst}
+    return events.withColumnsRenamed(mapping) if mapping else events
+
+
 def interest_over_time(events: DataFrame, keywords: Sequence[str] | KeywordSet, start, end,
                        where: Column | None = None, tz_offset_min: int = 0, as_of=None,
-                       scope: Sequence[str] = ()) -> DataFrame:
+                       scope: Sequence[str] = (), ts: str = "ts", term: str = "term",
+                       event_key: str = "event_id") -> DataFrame:
     """Daily 0-100 interest per keyword from ``start`` to ``end`` (inclusive).
 
     Output ``(scope..., date, <keyword columns, spaced spelling>, isPartial)``;
     ``isPartial`` is true on and after ``as_of`` (false when it is omitted).
     ``where`` narrows the searches (category, region, search type).
     ``tz_offset_min`` gives days at a fixed offset, in minutes west of UTC.
+    ``ts``, ``term`` and ``event_key`` name the log's columns.
     """
+    events = _standard_names(events, ts, term, event_key)
     kws = KeywordSet.of(keywords)
     start, end = _as_date(start), _as_date(end)
     scope = list(scope)
@@ -99,19 +110,22 @@ def interest_over_time(events: DataFrame, keywords: Sequence[str] | KeywordSet,
     )
 
 
-def keyword_day_counts(events: DataFrame, keywords: Sequence[str] | KeywordSet) -> DataFrame:
+def keyword_day_counts(events: DataFrame, keywords: Sequence[str] | KeywordSet,
+                       ts: str = "ts", term: str = "term", event_key: str = "event_id",
+                       session: str = "session_id") -> DataFrame:
     """Searches and sessions per UTC day for each keyword (unscored), whole log.
 
     Output ``(date, keyword, searches, sessions)``, only cells with a search.
     """
-    hits = matching_searches(events, keywords)
+    hits = matching_searches(_standard_names(events, ts, term, event_key, session), keywords)
     return (hits.groupBy(F.col("day").alias("date"), F.col("term").alias("keyword"))
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.count_distinct("session_id").alias("sessions")))
 
 
 def approx_sessions_per_keyword_day(events: DataFrame, keywords: Sequence[str] | KeywordSet,
-                                    lg_config_k: int = 12) -> DataFrame:
+                                    lg_config_k: int = 12, ts: str = "ts", term: str = "term",
+                                    session: str = "session_id") -> DataFrame:
     """Distinct sessions per UTC day and keyword, estimated with HLL sketches.
 
     Each task ships one small, mergeable sketch per cell instead of every
@@ -121,6 +135,7 @@ def approx_sessions_per_keyword_day(events: DataFrame, keywords: Sequence[str] |
     relative standard error of large counts is about 1.6%.
     """
     kws = KeywordSet.of(keywords)
+    events = _standard_names(events, ts, term, "event_id", session)
     sketches = (events.where(F.col("term").isin(list(kws.keywords)))
                 .groupBy(utc_date("ts").alias("date"), F.col("term").alias("keyword"))
                 .agg(F.hll_sketch_agg("session_id", lg_config_k).alias("sketch")))

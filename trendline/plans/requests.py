@@ -72,7 +72,7 @@ def fetch_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                       *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in per])
 
 
-def request_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _request_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Each request's raw, silver and gold rows, as one refresh of it would leave them."""
     raw = raw_from_service(spark, tables_dir)
     silver = build_silver(raw, TRACKED)
@@ -82,7 +82,7 @@ def request_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 def quality_report_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen refresh checks on every request's own rows."""
     requests = read_table(spark, tables_dir, "fetch_requests").select("fetch_id")
-    return quality_report(request_layers(spark, tables_dir), REFRESH_RULES, by=["fetch_id"],
+    return quality_report(_request_layers(spark, tables_dir), REFRESH_RULES, by=["fetch_id"],
                           domain=requests)
 
 
