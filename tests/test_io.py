@@ -95,3 +95,32 @@ def test_failed_stage_stops_the_refresh(spark, scratch, h1):
         L.daily_refresh(trend, broken_related, None, paths)
     assert os.path.isdir(paths.raw_trends.replace("file:", ""))
     assert not os.path.exists(paths.silver.replace("file:", ""))
+
+
+def test_region_gold_replaces_only_regions_present(spark, scratch):
+    from trendline.plans.regions import region_gold, write_region_gold
+    from trendline.sources.files import read_gold
+
+    def series(rows):
+        return spark.createDataFrame(rows, "geo string, fetch_id long, week string, SEO int, "
+                                           "digital_marketing int, social_media_marketing int, "
+                                           "content_marketing int, email_marketing int")
+
+    out = os.path.join(scratch, "gold")
+    write_region_gold(region_gold(series([("", 1, "2026-01-01", 1, 2, 3, 4, 5),
+                                          ("US", 2, "2026-01-01", 5, 4, 3, 2, 1)])), out)
+    write_region_gold(region_gold(series([("US", 3, "2026-01-02", 9, 9, 9, 9, 9)])), out)
+    got = sorted((r.geo, r.fetch_id) for r in read_gold(spark, out).collect())
+    # the worldwide region (empty code) keeps its rows; US is replaced
+    assert got == [("", 1), ("US", 3)]
+
+
+def test_related_landing_keeps_requests_without_lists(spark, scratch):
+    paths = L.LayerPaths(scratch)
+    L.land_raw_related(_related(spark), paths)
+    again = spark.createDataFrame([("only one", 7, "SEO", 3)], RELATED_SCHEMA)
+    result = L.land_raw_related(again, paths)
+    got = sorted((r.fetch_id, r.query) for r in result.data.collect() if r.fetch_id != 2)
+    assert got == [(1, "line\nbreak, with comma"), (1, "seo audit"), (1, 'what is "seo", really'),
+                   (3, "only one")]
+    assert result.data.where("fetch_id = 2").count() == 4
