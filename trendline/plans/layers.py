@@ -15,6 +15,7 @@ rerun replaces rather than appends.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass, field
 from typing import Sequence
 
@@ -44,6 +45,8 @@ def raw_trends_schema(keywords: Sequence[str] | KeywordSet | None = None,
 
 RAW_RELATED_SCHEMA = "query string, value int, source_keyword string, fetch_id bigint"
 
+log = logging.getLogger("trendline.refresh")
+
 
 @dataclass
 class LayerPaths:
@@ -103,6 +106,7 @@ def land_raw_trends(trend_rows: DataFrame, requests: DataFrame | None, paths: La
     rows = _count_while_writing(raw, "raw_trends",
                                 lambda d: write_csv(d, paths.raw_trends, ["fetch_id"]))
     skipped = requests_without_rows(requests, trend_rows) if requests is not None else None
+    log.info("raw trends: landed %d rows under %s", rows, paths.raw_trends)
     return StageResult(rows, load_raw_trends(spark, paths.raw_trends, keywords), skipped)
 
 
@@ -134,6 +138,7 @@ def land_raw_related(related_rows: DataFrame, paths: LayerPaths,
     rows = _count_while_writing(rel, "raw_related",
                                 lambda d: write_csv(d, paths.raw_related, ["fetch_id"]))
     skipped = requests_without_rows(requests, related_rows) if requests is not None else None
+    log.info("raw related: landed %d rows under %s", rows, paths.raw_related)
     return StageResult(rows, load_raw_related(spark, paths.raw_related), skipped)
 
 
@@ -170,14 +175,16 @@ def write_silver(spark: SparkSession, paths: LayerPaths,
     silver = build_silver(raw, keywords, rule=rule, at=at)
     rows = _count_while_writing(silver, "silver",
                                 lambda d: write_parquet(d, paths.silver, files=files))
-    return StageResult(rows, read_parquet(spark, paths.silver),
-                       extra={"raw_rows": int(raw_obs.get.get("rows", 0))})
+    raw_rows = int(raw_obs.get.get("rows", 0))
+    log.info("silver: %d raw rows read, %d clean rows written to %s", raw_rows, rows, paths.silver)
+    return StageResult(rows, read_parquet(spark, paths.silver), extra={"raw_rows": raw_rows})
 
 
 def publish_gold(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -> StageResult:
     """Publish silver unchanged as gold, replacing the previous gold; read it back."""
     silver = read_parquet(spark, paths.silver)
     rows = _count_while_writing(silver, "gold", lambda d: publish_table(d, paths.gold, fmt))
+    log.info("gold: published %d rows to %s (%s)", rows, paths.gold, fmt)
     return StageResult(rows, read_gold(spark, paths.gold, fmt))
 
 
