@@ -92,3 +92,10 @@ def test_duplicate_check_treats_nulls_as_equal(spark):
     from trendline.operators.quality import check_unique_rows
     r = quality_report({"gold": df}, {"gold": [check_unique_rows()]}).first()
     assert (r.observed, r.passed) == (1, False)
+
+
+def test_column_presence_only_needs_no_scan(spark, h1):
+    from trendline.operators.quality import check_has_column
+    got = {r.check_name: (r.observed, r.passed) for r in
+           quality_report({"raw": h1}, {"raw": [check_has_column("week"), check_has_column("Week")]}).collect()}
+    assert got == {"raw_has_week": (1, True), "raw_has_Week": (0, False)}

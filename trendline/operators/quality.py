@@ -144,6 +144,12 @@ def quality_report(layers: Mapping[str, DataFrame], rules: Mapping[str, Sequence
     figures are then 0.
     """
     by = list(by)
+    missing = {r.other for rs in rules.values() for r in rs if r.kind == "count_matches"} - set(rules)
+    if missing:
+        raise ValueError(f"rules compare with layers that have no rules: {sorted(missing)}")
+    # Each layer's figures come from one aggregate over that layer (per group).
+    # They are reshaped into (slot, value) rows, stacked across layers and
+    # folded back into one row per group, so a rule can compare layers.
     long_parts = []
     slot = {}
     for layer, layer_rules in rules.items():
@@ -164,12 +170,16 @@ def quality_report(layers: Mapping[str, DataFrame], rules: Mapping[str, Sequence
         grouped = df.groupBy(*[col_of(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
         stat_cols = [c for c in grouped.columns if c.startswith("s_")]
         long_parts.append(to_rows(grouped, by, [{"slot": F.lit(k), "v": F.col(k)} for k in stat_cols]))
-    stats = long_parts[0]
-    for p in long_parts[1:]:
-        stats = stats.unionByName(p)
     keys = sorted(set(slot.values()))
-    wide_aggs = [F.max(F.when(F.col("slot") == F.lit(k), F.col("v"))).alias(k) for k in keys]
-    wide = stats.groupBy(*by).agg(*wide_aggs) if by else stats.agg(*wide_aggs)
+    if long_parts:
+        stats = long_parts[0]
+        for p in long_parts[1:]:
+            stats = stats.unionByName(p)
+        wide_aggs = [F.max(F.when(F.col("slot") == F.lit(k), F.col("v"))).alias(k) for k in keys]
+        wide = stats.groupBy(*by).agg(*wide_aggs) if by else stats.agg(*wide_aggs)
+    else:  # only column-presence rules: nothing to scan
+        first = next(iter(layers.values()))
+        wide = (first.select(*by).distinct() if by else first.sparkSession.range(1).select())
     if domain is not None and by:
         wide = domain.select(*by).join(wide, by, "left")
     value = {k: F.coalesce(F.col(k), F.lit(0)).cast("long") for k in keys}
