@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from trendline.llm import decontaminate, exact_dedup
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from trendline.llm import bpe, decontaminate, exact_dedup, licences, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +22,24 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand in benchmark passages, and of which items."""
     return decontaminate.contamination(_table(spark, tables_dir, "documents"),
                                        _table(spark, tables_dir, "benchmark"))
+
+
+def tokenizer_file() -> str:
+    """The 50k byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its token ids and of the text they decode to."""
+    return bpe.encode_texts(_table(spark, tables_dir, "documents"), tokenizer_file()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licence notices stand in each document."""
+    return licences.licence_report(_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages as written to WARC archives and read back through the merged capture index."""
+    return warc.archive_round_trip(_table(spark, tables_dir, "pages"))
