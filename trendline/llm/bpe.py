@@ -20,6 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from trendline.llm.common import map_batches
+
 # How byte-level BPE vocabularies pre-split text before merging.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -166,5 +168,5 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                     [part.column("id"), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())],
                     ["id", "ids", "decoded"])
 
-    return rows.mapInArrow(run, schema).select(
+    return map_batches(rows, run, schema).select(
         F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from collections.abc import Callable
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from trendline.session import shared_dir
@@ -10,6 +16,10 @@ from trendline.session import shared_dir
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+# Bytes of UTF-8 text to lower-case word bytes, everything else to a space.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
+                    for b in range(256))
+
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character as it was; null becomes empty."""
@@ -21,6 +31,34 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
+def word_list(text: str | None) -> list[bytes]:
+    """The lower-cased words of a text as UTF-8 bytes."""
+    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
+
+
+@lru_cache(maxsize=1)
+def _packed_library() -> str:
+    """A zip file of this library, for executors on which it is not installed."""
+    root = Path(__file__).resolve().parents[1]
+    target = Path(tempfile.mkdtemp(prefix="trendline-code-")) / "trendline.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in sorted(root.rglob("*.py")):
+            archive.write(path, path.relative_to(root.parent))
+    return str(target)
+
+
+@lru_cache(maxsize=1)
+def _ship_library(application: str, add_file: Callable[[str], None]) -> None:
+    add_file(_packed_library())
+
+
+def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` on executors that are given this library first."""
+    context = df.sparkSession.sparkContext
+    _ship_library(context.applicationId, context.addPyFile)
+    return df.mapInArrow(run, schema)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once to the session's shared checkpoint folder.
 

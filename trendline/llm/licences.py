@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from trendline.llm.common import words
+from trendline.llm.common import map_batches, word_list, words
 
 # Label, key phrase that must be present, and the usual wording around it.
 NOTICES = [
@@ -43,18 +43,9 @@ NOTICES = [
 # The first three phrases are the base set that every scan reports on its own.
 BASE = 3
 
-# Bytes of UTF-8 text to lower-case word bytes, everything else to a space.
-_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
-                    for b in range(256))
-
 MATCH = "array<struct<notice:int,start:int,score:double>>"
 
 
-def word_list(text: str | None) -> list[bytes]:
-    """The lower-cased words of a text as UTF-8 bytes."""
-    return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
-
-
 def inverse_frequency(docs: DataFrame, text_col: str, notices=NOTICES) -> dict[str, float]:
     """Inverse document frequency of every word of the notices' key phrases, over all documents."""
     licence_words = sorted({w for _, key, _ in notices for w in key.split()})
@@ -122,7 +113,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(matches, match_type)],
                 ["id", "n_words", "matches"])
 
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return map_batches(rows, run, schema).withColumnRenamed("id", id_col)
 
 
 def licence_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

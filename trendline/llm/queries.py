@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendline.llm import bpe, decontaminate, exact_dedup, licences, warc
+from trendline.llm import bpe, decontaminate, exact_dedup, jaccard_join, licences, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,13 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages as written to WARC archives and read back through the merged capture index."""
     return warc.archive_round_trip(_table(spark, tables_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))

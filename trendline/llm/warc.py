@@ -17,8 +17,10 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trendline.llm.common import stored
+from trendline.llm.common import map_batches, stored
 from trendline.session import new_workspace
 
 # Payloads from this size on are stored once; equal ones refer to the stored capture.
@@ -114,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             out.close()
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{n}" for n in names], pa.string())], ["archive"])
 
-    return stored(rows.mapInArrow(run, "archive string"))
+    return stored(map_batches(rows, run, "archive string"))
 
 
 def read_captures(archives: DataFrame, id_type: str = "bigint") -> DataFrame:
@@ -148,10 +150,8 @@ def read_captures(archives: DataFrame, id_type: str = "bigint") -> DataFrame:
             for i in range(0, len(found), 10_000):
                 yield _batch(found[i:i + 10_000], pa_schema)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
     pa_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return archives.mapInArrow(run, schema)
+    return map_batches(archives, run, schema)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -219,7 +219,7 @@ def capture_history(captures: DataFrame) -> DataFrame:
 
     # Rows of an archive keep their order here even where the shuffle did not.
     runs = ranged.sortWithinPartitions("archive", "url_key", "captured_at", "page_id")
-    return runs.mapInArrow(run, captures.schema)
+    return map_batches(runs, run, captures.schema)
 
 
 def archive_round_trip(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
