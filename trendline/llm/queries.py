@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendline.llm import bpe, decontaminate, exact_dedup, jaccard_join, licences, toxicity, warc
+from trendline.llm import (bpe, decontaminate, exact_dedup, jaccard_join, licences, line_dedup, lm_score,
+                           repeats, toxicity, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without blocks of lines that stand in an earlier document."""
+    return line_dedup.drop_common_lines(_table(spark, tables_dir, "documents"))
+
+
+def quality_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like the whole corpus."""
+    good = _table(spark, tables_dir, "labels").filter("quality = 1")
+    return lm_score.cross_entropy_difference(_table(spark, tables_dir, "documents"), good)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of the rest."""
+    return repeats.drop_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,7 +19,8 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, modulo 2 ** 64."""
     out = np.full(n, base, np.uint64)
     if n:
         out[0] = 1
@@ -35,9 +36,9 @@ def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         inside = np.concatenate([[False], part != 32, [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end = edges[::2], edges[1::2]
-        terms = (part.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(part))
+        terms = (part.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(part))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        hashes.append(mixed((sums[end] - sums[start]) * _powers(_BASE_INVERSE, len(part) + 1)[start]))
+        hashes.append(mixed((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(part) + 1)[start]))
         starts.append(start + at)
         at += len(part)
     return (np.concatenate(starts), np.concatenate(hashes)) if starts else (np.zeros(0, int), np.zeros(0, np.uint64))
