@@ -21,6 +21,8 @@ from trendline.llm.common import map_batches
 SYMBOLS, ORDER = 40, 4
 # Weight of the shorter context, in observations, when a longer one is rarely seen.
 BACK_OFF = 5.0
+# Up to so many target ids are broadcast (about 20 bytes each); more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 # Texts are counted in parts of this many bytes.
 PART = 4 << 20
 
@@ -102,6 +104,8 @@ def cross_entropy_difference(docs: DataFrame, good: DataFrame, id_col: str = "do
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     target = good.select(F.col(id_col).alias("id"), F.lit(True).alias("is_target")).distinct()
+    if target.count() <= BROADCAST_IDS:
+        target = F.broadcast(target)
     symbol_of = vocabulary(docs, text_col)
     marked = rows.join(target, "id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     counts = np.zeros((2, SYMBOLS ** ORDER))
