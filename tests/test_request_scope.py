@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from trendline.plans import search_log
 from tests.oracle import assert_same
 
@@ -14,9 +16,9 @@ def _ts(day, hour):
     return dt.datetime(2025, 3, day, hour, 30, tzinfo=UTC)
 
 
-def _tables(spark, folder):
+def _tables(spark, folder, more=()):
     # Made-up requests: worldwide, a country, a sub-region, a category, image search,
-    # a month-long window, two requests with the same scope, and an unknown timeframe.
+    # a month-long window and two requests with the same scope.
     requests = [
         (1, _ts(10, 6), KW, "today 3-m", "", 0, "", "en-US", 360, "ok"),
         (2, _ts(10, 6), KW, "today 3-m", "US", 0, "", "en-US", 360, "ok"),
@@ -24,8 +26,7 @@ def _tables(spark, folder):
         (4, _ts(10, 6), KW, "today 1-m", "US", 12, "", "en-US", 0, "ok"),
         (5, _ts(9, 6), ["SEO"], "today 3-m", "", 0, "images", "en-US", 360, "ok"),
         (6, _ts(10, 7), KW, "today 3-m", "US", 0, "", "en-US", 360, "ok"),
-        (7, _ts(10, 6), KW, "now 7-d", "", 0, "", "en-US", 360, "ok"),
-    ]
+    ] + list(more)
     spark.createDataFrame(requests, "fetch_id long, requested_at timestamp, keywords array<string>, "
                           "timeframe string, geo string, category_id int, search_type string, "
                           "host_language string, tz_offset_min int, status string") \
@@ -67,4 +68,12 @@ def test_interest_per_request_matches_enumeration(spark, scratch):
     df = search_log.interest_per_request(spark, scratch)
     assert_same(df, scratch, search_log.INTEREST_PER_REQUEST_SQL)
     days = {r.fetch_id: r[1] for r in df.groupBy("fetch_id").count().collect()}
-    assert days[4] == 30 * 2 and 7 not in days
+    assert days[4] == 30 * 2
+
+
+@pytest.mark.parametrize("timeframe,offset", [("now 7-d", 360), ("today 3-m", 900)])
+def test_unsupported_requests_are_named_and_not_dropped(spark, scratch, timeframe, offset):
+    _tables(spark, scratch, [(7, _ts(10, 6), KW, timeframe, "", 0, "", "en-US", offset, "ok")])
+    for query in (search_log.interest_per_request, search_log.related_per_request):
+        with pytest.raises(Exception, match="request 7"):
+            query(spark, scratch).collect()

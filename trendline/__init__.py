@@ -11,7 +11,7 @@ Layout:
 * ``sources``   - reading and writing tables (Parquet, headered CSV, table formats)
 * ``functions`` - column expressions: date parsing, scoring, leading keyword
 * ``operators`` - reshaping, analytics, quality rules, related queries,
-                  interest series, deduplication, skew-safe joins
+                  interest series, deduplication
 * ``plans``     - composite jobs (landing, silver, gold, daily refresh) and
                   ready-made queries over a folder of tables
 * ``streaming`` - Structured Streaming versions of the counting jobs

@@ -60,16 +60,13 @@ class KeywordSet:
         return cls(tuple(keywords))
 
     @classmethod
-    def from_table(cls, tracked: DataFrame, limit: int = 1000) -> "KeywordSet":
+    def from_table(cls, tracked: DataFrame) -> "KeywordSet":
         """Read the keyword list from a ``tracked_keywords`` table, ordered by position.
 
         The list is plan metadata (it decides the wide table's columns), so it is
-        brought to the driver; the read is capped so a wrong input fails fast
-        instead of flooding the driver.
+        brought to the driver.
         """
-        rows = tracked.select("position", "keyword").orderBy("position").take(limit + 1)
-        if len(rows) > limit:
-            raise ValueError(f"more than {limit} tracked keywords")
+        rows = tracked.select("position", "keyword").orderBy("position").collect()
         return cls(tuple(r["keyword"] for r in rows))
 
     @property

@@ -7,6 +7,5 @@
 * ``interest``      interest series and daily counts from a search log
 * ``related``       session co-occurrence, related-query scores, top-n, stacking lists
 * ``dedupe``        first delivery per id in an at-least-once log
-* ``skew``          hot-key detection and salted joins
 * ``request_scope`` which searches each logged trend request covered
 """

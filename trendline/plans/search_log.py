@@ -217,15 +217,6 @@ def interest_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"))
 
 
-def service_interest_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The service's interest rows for every request, reproduced from the log,
-    in the shape the service delivers them (one row per request and day)."""
-    from trendline.operators.request_scope import series_as_service_rows
-
-    kws = tracked_keywords(spark, tables_dir)
-    return series_as_service_rows(interest_per_request(spark, tables_dir), list(kws.keywords))
-
-
 def related_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Related-query scores of every logged request, rebuilt from its sessions."""
     from trendline.operators.related import related_per_request as rebuild
