@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trendline.plans import layers as L
+from trendline.operators.quality import REFRESH_RULES, quality_report
+from trendline.plans import layers as L, refresh
 from trendline.sources.files import read_csv_typed, write_csv, write_if_not_empty
 
 RELATED_SCHEMA = "query string, value int, source_keyword string, fetch_id bigint"
@@ -124,3 +125,24 @@ def test_related_landing_keeps_requests_without_lists(spark, scratch):
     assert got == [(1, "line\nbreak, with comma"), (1, "seo audit"), (1, 'what is "seo", really'),
                    (3, "only one")]
     assert result.data.where("fetch_id = 2").count() == 4
+
+
+def test_quality_report_finds_a_missing_raw_column(spark, scratch):
+    paths = L.LayerPaths(scratch)
+    L.daily_refresh(_trends(spark, [1, 2]), None, None, paths)
+    # The files are replaced, so their rows are taken out first.
+    raw = L.load_raw_trends(spark, paths.raw_trends).drop("SEO")
+    raw = spark.createDataFrame(raw.collect(), raw.schema)
+    L.write_csv(raw, paths.raw_trends, ["fetch_id"])
+    report = {r.check_name: r for r in quality_report(refresh.stored_layers(spark, paths), REFRESH_RULES).collect()}
+    assert (report["raw_has_SEO"].observed, report["raw_has_SEO"].passed) == (0, False)
+    assert report["raw_has_week"].passed
+
+
+def test_refresh_without_related_lists(spark, scratch):
+    requests = spark.createDataFrame([(1, "ok"), (3, "empty")], "fetch_id long, status string")
+    paths = L.LayerPaths(scratch)
+    counts = dict(map(tuple, L.daily_refresh(_trends(spark, [1]), None, requests, paths).collect()))
+    assert counts["raw_trends"] == 1 and counts["raw_related"] == 0
+    listed = spark.read.parquet(f"{paths.skipped}/*")
+    assert [tuple(r) for r in listed.collect()] == [(3, "empty")]

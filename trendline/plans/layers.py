@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 from typing import Sequence
 
@@ -27,6 +28,7 @@ from trendline.operators.cleaning import build_silver
 from trendline.operators.reshape import raw_trends
 from trendline.sources.files import (
     publish_table,
+    read_csv_present,
     read_csv_typed,
     read_gold,
     read_parquet,
@@ -60,6 +62,10 @@ class LayerPaths:
     def raw_related(self) -> str:
         return f"{self.root}/raw/related"
 
+    @property
+    def skipped(self) -> str:
+        return f"{self.root}/raw/skipped"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -86,6 +92,17 @@ def _count_while_writing(df: DataFrame, name: str, write) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def _store_skipped(requests: DataFrame | None, rows: DataFrame, paths: LayerPaths, table: str) -> DataFrame | None:
+    """Store the requests that delivered no rows in a folder of this run, and log where."""
+    if requests is None:
+        return None
+    path = f"{paths.skipped}/{table}-{uuid.uuid4().hex[:12]}"
+    skipped = requests_without_rows(requests, rows)
+    count = _count_while_writing(skipped, f"skipped_{table}", lambda d: d.write.parquet(path))
+    log.info("raw %s: skipped %d requests without rows, listed in %s", table, count, path)
+    return requests.sparkSession.read.schema(skipped.schema).parquet(path)
+
+
 def requests_without_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Requests that delivered no rows: ``(fetch_id, status)``."""
     return (requests.select("fetch_id", "status")
@@ -105,7 +122,7 @@ def land_raw_trends(trend_rows: DataFrame, requests: DataFrame | None, paths: La
     raw = raw_trends(trend_rows, keywords)
     rows = _count_while_writing(raw, "raw_trends",
                                 lambda d: write_csv(d, paths.raw_trends, ["fetch_id"]))
-    skipped = requests_without_rows(requests, trend_rows) if requests is not None else None
+    skipped = _store_skipped(requests, trend_rows, paths, "trends")
     log.info("raw trends: landed %d rows under %s", rows, paths.raw_trends)
     return StageResult(rows, load_raw_trends(spark, paths.raw_trends, keywords), skipped)
 
@@ -126,6 +143,12 @@ def load_raw_trends(spark: SparkSession, path: str,
     return df.select("fetch_id", week.alias("week"), *[F.col(f"`{c}`") for c in kws.columns])
 
 
+def landed_raw_trends(spark: SparkSession, path: str,
+                      keywords: Sequence[str] | KeywordSet | None = None) -> DataFrame:
+    """Landed raw trends with the columns they have, so that checks can find one missing."""
+    return read_csv_present(spark, path, raw_trends_schema(KeywordSet.of(keywords)), partition_cols=["fetch_id"])
+
+
 def land_raw_related(related_rows: DataFrame, paths: LayerPaths,
                      requests: DataFrame | None = None) -> StageResult:
     """Land the returned related-query lists of every request as raw related CSV.
@@ -137,7 +160,7 @@ def land_raw_related(related_rows: DataFrame, paths: LayerPaths,
     rel = related_rows.select("query", "value", "source_keyword", "fetch_id")
     rows = _count_while_writing(rel, "raw_related",
                                 lambda d: write_csv(d, paths.raw_related, ["fetch_id"]))
-    skipped = requests_without_rows(requests, related_rows) if requests is not None else None
+    skipped = _store_skipped(requests, related_rows, paths, "related")
     log.info("raw related: landed %d rows under %s", rows, paths.raw_related)
     return StageResult(rows, load_raw_related(spark, paths.raw_related), skipped)
 
@@ -169,13 +192,14 @@ def write_silver(spark: SparkSession, paths: LayerPaths,
 
     Reports the raw and the clean row counts.
     """
-    raw = load_raw_trends(spark, paths.raw_trends, keywords)
+    landed = load_raw_trends(spark, paths.raw_trends, keywords)
     raw_obs = Observation("raw_in")
-    raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
+    raw = landed.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     silver = build_silver(raw, keywords, rule=rule, at=at)
     rows = _count_while_writing(silver, "silver",
                                 lambda d: write_parquet(d, paths.silver, files=files))
-    raw_rows = int(raw_obs.get.get("rows", 0))
+    # When no row is clean, Spark can cut the observed part out of the plan.
+    raw_rows = int(raw_obs.get.get("rows", 0)) if rows else landed.count()
     log.info("silver: %d raw rows read, %d clean rows written to %s", raw_rows, rows, paths.silver)
     return StageResult(rows, read_parquet(spark, paths.silver), extra={"raw_rows": raw_rows})
 
@@ -191,18 +215,20 @@ def publish_gold(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -
 STAGES = ("raw_trends", "raw_related", "silver", "gold")
 
 
-def daily_refresh(trend_rows: DataFrame, related_rows: DataFrame, requests: DataFrame,
+def daily_refresh(trend_rows: DataFrame, related_rows: DataFrame | None, requests: DataFrame | None,
                   paths: LayerPaths, keywords: Sequence[str] | KeywordSet | None = None,
                   fmt: str = "parquet", at: _dt.datetime | None = None) -> DataFrame:
     """Land raw data, build silver and publish gold, in order.
 
     A failing stage raises and stops the run, leaving later layers as they
-    were.  Returns ``(stage, row_count)`` for every stage.
+    were.  Returns ``(stage, row_count)`` for every stage.  Without related lists
+    (``None``) the earlier ones stay and their stage counts 0 rows.
     """
     spark = trend_rows.sparkSession
     counts = []
-    counts.append(("raw_trends", land_raw_trends(trend_rows, requests, paths, keywords).rows))
-    counts.append(("raw_related", land_raw_related(related_rows, paths, requests).rows))
+    trends, related = land_raw(trend_rows, related_rows, requests, paths, keywords)
+    counts.append(("raw_trends", trends.rows))
+    counts.append(("raw_related", related.rows if related else 0))
     counts.append(("silver", write_silver(spark, paths, keywords, at=at).rows))
     counts.append(("gold", publish_gold(spark, paths, fmt).rows))
     return spark.createDataFrame(counts, "stage string, row_count bigint")

@@ -95,7 +95,7 @@ def stored_layers(spark: SparkSession, paths: L.LayerPaths, fmt: str = "parquet"
     from trendline.sources.files import read_gold
 
     return {
-        "raw": L.load_raw_trends(spark, paths.raw_trends, TRACKED),
+        "raw": L.landed_raw_trends(spark, paths.raw_trends, TRACKED),
         "silver": spark.read.parquet(paths.silver),
         "gold": read_gold(spark, paths.gold, fmt),
     }

@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Options shared by the CSV writer and reader so that texts round-trip.
 _CSV_WRITE = {
@@ -65,17 +65,27 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_READ).option("inferSchema", "true").csv(path)
 
 
-def _check_header(spark: SparkSession, files: Sequence[str], schema: StructType,
-                  partition_cols: Sequence[str]) -> None:
-    expected = [f.name for f in schema.fields if f.name not in set(partition_cols)]
-    if not files:
-        return
+def _header(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> list[str]:
+    """Column names in the first file's header; empty when there is no file with one."""
     # A header never spans lines, so the line-based reader reads just the
     # first line of one file.
     header_only = {k: v for k, v in _CSV_READ.items() if k != "multiLine"}
-    found = spark.read.options(**header_only).csv(files[0]).columns
-    if found != expected:
-        raise ValueError(f"CSV header {found} does not match declared columns {expected}")
+    return [c for c in spark.read.options(**header_only).csv(path).columns if c not in set(partition_cols)]
+
+
+def read_csv_present(spark: SparkSession, path: str, schema: StructType | str,
+                     partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Headered CSV scan of the columns that are there, for checks of what was landed.
+
+    Columns keep their declared type; undeclared ones are read as text, and declared
+    ones that the header lacks are left out.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    types = {f.name: f.dataType for f in schema.fields}
+    found = StructType([StructField(c, types.get(c, StringType()))
+                        for c in [*_header(spark, path, partition_cols), *partition_cols]])
+    return spark.read.options(**_CSV_READ).option("enforceSchema", "false").schema(found).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
@@ -85,13 +95,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
     The header must name the declared columns in order, case included; a
     mismatch raises instead of silently binding columns by position.  The CSV
     reader checks every file's header while scanning, and the case-exact
-    spelling is checked up front on one file.
+    spelling is checked up front on the first file.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     df = (spark.read.options(**_CSV_READ).option("enforceSchema", "false")
           .schema(schema).csv(path))
-    _check_header(spark, df.inputFiles(), schema, partition_cols)
+    expected = [f.name for f in schema.fields if f.name not in set(partition_cols)]
+    found = _header(spark, path, partition_cols)
+    if found and found != expected:
+        raise ValueError(f"CSV header {found} does not match declared columns {expected}")
     return df
 
 
