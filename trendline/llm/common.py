@@ -76,8 +76,3 @@ def text_key(text: Column) -> Column:
 def same_document(left: DataFrame, right: DataFrame, id_col: str = "id", key: str = "text_key") -> Column:
     """Join condition on id and text fingerprint that also matches null ids."""
     return left[id_col].eqNullSafe(right[id_col]) & (left[key] == right[key])
-
-
-def text_bytes(docs: DataFrame, text_col: str) -> int:
-    """Bytes of all texts, to size partitions by the input."""
-    return docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0

@@ -9,23 +9,26 @@ of their strings which document has it first.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from trendline.llm.common import map_batches, text_bytes, text_key
+from trendline.llm.common import map_batches, stored
 from trendline.llm.shingles import mixed, powers
 
 MATCH = 50
 # Length of the strings whose smallest hash within a match decides on its bucket.
-KEY = 16
-# Strings that start in one segment, bytes of text cut up at once, and bytes of text a bucket.
-STARTS, PART_BYTES, BUCKET_BYTES = 64, 8 << 20, 8 << 20
+KEY = 24
+# Strings that start in one segment, bytes of text cut up at once, and bytes of text a part and a bucket.
+STARTS, SLICE_BYTES, PART_BYTES, BUCKET_BYTES = 64, 1 << 20, 8 << 20, 32 << 20
 BASE = 0x9E3779B97F4A7C15
-FIELDS = {"key": np.int64, "mark": np.int64, "doc": np.int64, "text_key": np.int64, "start": np.int64, "length": np.int32}
+FIELDS = {"key": np.int64, "mark": np.int64, "doc": np.int64, "start": np.int64, "length": np.int32}
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,22 +41,47 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def segments(text: np.ndarray) -> dict[str, np.ndarray]:
-    """Segments of one text: ``key`` (equal for equal matches), ``mark`` (of the bytes), ``start, length``."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1))
-                                                             * powers(BASE, len(text)))])
-    back = powers(pow(BASE, -1, 1 << 64), len(text))
-    keys = mixed((sums[KEY:] - sums[:-KEY]) * back[:len(text) - KEY + 1])
-    key = _smallest(keys, MATCH - KEY + 1)
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+def _window_keys(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the smallest hash within a match changes, and its value from there on."""
+    first, key = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at in range(0, len(text) - MATCH + 1, SLICE_BYTES):
+        part = text[at:at + SLICE_BYTES + MATCH - 1]
+        eight = np.empty(len(part) - 7, np.uint64)  # the eight bytes from each place on, as one number
+        for i in range(8):
+            eight[i::8] = np.frombuffer(part, "<u8", (len(part) - i) // 8, i)
+        hashes = np.zeros(len(part) - KEY + 1, np.uint64)
+        for i, factor in enumerate(powers(BASE, KEY // 8 + 1)[1:]):
+            hashes += eight[8 * i:8 * i + len(hashes)] * factor
+        least = _smallest(mixed(hashes), MATCH - KEY + 1)
+        new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        first.append(new + at)
+        key.append(least[new])
+    return np.concatenate(first), np.concatenate(key)
+
+
+def segments(text: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """Segments of texts that stand one after the other: ``key`` (equal for equal matches),
+    ``row`` (number of the text), ``start, length``."""
+    first, key = _window_keys(text)
+    begin = np.cumsum(sizes, dtype=np.int64) - sizes
+    start = np.union1d(first, begin[sizes >= MATCH])
+    key = mixed(key[np.searchsorted(first, start, "right") - 1])
+    row = np.searchsorted(begin, start, "right") - 1
+    runs = np.minimum(np.append(start[1:], len(text)), (begin + sizes)[row] - MATCH + 1) - start
+    whole = runs > 0  # others would reach into the next text
+    start, key, row, runs = start[whole], key[whole], row[whole], runs[whole]
     # Repetitive text can have one key for long; such runs are cut.
-    runs = np.diff(np.append(first, len(key)))
     pieces = -(-runs // STARTS)
-    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = np.repeat(first, pieces) + within * STARTS
-    end = np.minimum(start + STARTS, np.repeat(first + runs, pieces)) + MATCH - 1
-    return {"key": key[start].view(np.int64), "mark": mixed((sums[end] - sums[start]) * back[start]).view(np.int64),
-            "start": start, "length": (end - start).astype(np.int32)}
+    within = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STARTS
+    return {"key": np.repeat(key, pieces), "row": np.repeat(row, pieces), "start": np.repeat(start, pieces) + within,
+            "length": (np.minimum(np.repeat(runs, pieces) - within, STARTS) + MATCH - 1).astype(np.int32)}
+
+
+def fingerprints(text: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the strings that stand one after the other in ``text``."""
+    within = np.arange(len(text)) - np.repeat(np.cumsum(length, dtype=np.int64) - length, length)
+    terms = (text.astype(np.uint64) + np.uint64(1)) * powers(BASE, int(length.max(initial=0)))[within]
+    return mixed(np.add.reduceat(terms, np.cumsum(length, dtype=np.int64) - length)) if len(length) else terms
 
 
 def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -130,22 +158,22 @@ def repeated_ranges(rows: dict[str, np.ndarray], text: np.ndarray) -> Iterator[t
     number, first = first_holders(rows)
     late = np.flatnonzero(~first)
     yield late, rows["start"][late], rows["start"][late] + rows["length"][late]
-    # Only segments whose key several documents have can share a match with another.
-    order = np.lexsort((rows["doc"], rows["key"]))
-    key, doc = rows["key"][order], rows["doc"][order]
-    begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    several = np.empty(len(order), bool)
-    several[order] = np.repeat(np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin),
-                               np.diff(np.append(begin, len(key))))
-    one = np.zeros(len(number), bool)
-    one[np.unique(number, return_index=True)[1]] = True  # one row for each distinct text
-    chosen = np.flatnonzero(several & one)
+    holder = np.full(int(number.max(initial=-1)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(holder, number, rows["doc"])
+    # One row for each distinct text.  It can only share a match with another of its key, and
+    # this matters only where different documents had the two first.
+    one = np.unique(number, return_index=True)[1]
+    one = one[np.argsort(rows["key"][one], kind="stable")]
+    key, doc = rows["key"][one], holder[number[one]]
+    begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+    if not len(begin):
+        return
+    several = np.minimum.reduceat(doc, begin) != np.maximum.reduceat(doc, begin)
+    chosen = one[np.repeat(several, np.diff(np.append(begin, len(key))))]
     if not len(chosen):
         return
     length = rows["length"][chosen].astype(np.int64)
     offset = np.cumsum(rows["length"], dtype=np.int64) - rows["length"]
-    holder = np.full(int(number.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(holder, number, rows["doc"])
     index = RunIndex(gather(text, offset[chosen], length), length, holder[number[chosen]])
     place = np.full(len(holder), -1)
     place[number[chosen]] = np.arange(len(chosen))
@@ -177,79 +205,156 @@ def _packed(array: np.ndarray) -> bytes:
     return zstandard.compress(array.tobytes(), 3)
 
 
-def cut_up(docs: DataFrame, buckets: int) -> DataFrame:
-    """Compressed segments of all texts by ``bucket``, of equal ones in a part only the first holder's.
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
-    A later holder needs no search: all its bytes there are repeated, which ``late`` lists.
-    """
-    schema = "bucket int, " + ", ".join(f"{name} binary" for name in [*FIELDS, "text", "late"])
-
-    def part_rows(texts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        found = [segments(data) for _, _, data in texts]
-        sizes = [len(f["key"]) for f in found]
-        base = np.cumsum([0] + [len(data) for _, _, data in texts])
-        rows = {name: np.concatenate([f[name] for f in found]) for name in found[0]}
-        rows["doc"], rows["text_key"] = (np.repeat(np.array([t[i] for t in texts], np.int64), sizes) for i in (0, 1))
-        shift, data = np.repeat(base[:-1], sizes), np.concatenate([data for _, _, data in texts])
-        _, first = first_holders(rows)
-        bucket = (rows["key"].view(np.uint64) >> np.uint64(8)) % np.uint64(buckets)
-        out = []
-        order = np.argsort(bucket, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            sent, late = own[first[own]], own[~first[own]]
-            fields = [_packed(rows[name][sent].astype(kind)) for name, kind in FIELDS.items()]
-            ranges = np.stack([rows["doc"][late], rows["text_key"][late], rows["start"][late],
-                               rows["start"][late] + rows["length"][late]])
-            out.append((int(bucket[own[0]]), *fields,
-                        _packed(gather(data, (rows["start"] + shift)[sent], rows["length"][sent])), _packed(ranges)))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary())
-                                           for i, c in enumerate(zip(*out))], ["bucket", *FIELDS, "text", "late"])
+
+def _batch(rows: list[tuple], schema: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values())], list(schema))
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Whole texts (``id, text``) in compressed parts of some megabytes, each under a random number."""
+    id_type = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, size = [], 0
+        def part() -> pa.RecordBatch:
+            number = int.from_bytes(os.urandom(8), "little", signed=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.ListArray.from_arrays([0, len(ids)], pa.concat_arrays(ids)),
+                 pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
+                 pa.array([zstandard.compress(b"".join(texts), 3)])], ["part", "ids", "sizes", "text"])
+
+        ids, texts, size = [], [], 0
         for batch in batches:
-            for doc, key, text in zip(batch.column("id").to_pylist(), batch.column("text_key").to_pylist(),
-                                      batch.column("text")):
-                part.append((doc, key, np.frombuffer(text.as_py().encode(), np.uint8)))
-                size += len(part[-1][2])
+            for i, text in enumerate(batch.column("text")):
+                ids.append(batch.column("id").slice(i, 1))
+                texts.append(text.as_py().encode())
+                size += len(texts[-1])
                 if size >= PART_BYTES:
-                    yield part_rows(part)
-                    part, size = [], 0
-        if part:
-            yield part_rows(part)
+                    yield part()
+                    ids, texts, size = [], [], 0
+        if texts:
+            yield part()
+
+    return map_batches(docs, run, f"part long, ids array<{id_type}>, sizes array<int>, text binary")
+
+
+def _cut_part(part: dict) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The text of a part, its document ids, and its segments; texts without id have none."""
+    text = _unpacked(part["text"], np.uint8)
+    known = np.array([i is not None for i in part["ids"]], bool)
+    found = segments(text, np.array(part["sizes"], np.int64))
+    use = known[found["row"]]
+    return text, np.array([int(i or 0) for i in part["ids"]], np.int64), {n: v[use] for n, v in found.items()}
+
+
+def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each key; it grows with the key."""
+    return ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
-    return map_batches(docs, run, schema)
 
+def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket of a sorted list and where it stands."""
+    edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else []
+    for a, b in zip(edges, edges[1:]):
+        yield int(bucket[a]), slice(a, b)
 
-def find_repeats(parts: DataFrame) -> DataFrame:
-    """``id, text_key, begin, end`` of the repeated bytes, found bucket by bucket."""
+
+def shared_keys(parts: DataFrame, buckets: int) -> DataFrame:
+    """For each ``part`` and ``bucket``, one bit a distinct key in order: may several documents have it?
+
+    Keys are compared by 32 bits within a bucket, so a few are marked that only one document has.
+    """
+    listed = {"bucket": pa.int64(), "part": pa.int64(), "n": pa.int32(), "keys": pa.binary(), "several": pa.binary()}
+    marked = {"part": pa.int64(), "bucket": pa.int64(), "n": pa.int32(), "bits": pa.binary()}
+
+    def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _rows(batches):
+            found = _cut_part(part)[2]
+            order = np.argsort(found["key"], kind="stable")  # rows stay in order within a key
+            key, row = found["key"][order], found["row"][order]
+            begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+            several = row[begin] != row[np.append(begin[1:], len(key))[:len(begin)] - 1]
+            key = key[begin]
+            yield _batch([(bucket, part["part"], at.stop - at.start, key[at].astype(np.uint32).tobytes(),
+                           np.packbits(several[at]).tobytes()) for bucket, at in _by_bucket(_bucket(key, buckets))], listed)
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(_rows(batches), itemgetter("bucket")):
+            rows = list(group)
+            key = np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows])
+            several = np.concatenate([np.unpackbits(np.frombuffer(r["several"], np.uint8), count=r["n"]) for r in rows])
+            _, number, count = np.unique(key, return_inverse=True, return_counts=True)
+            shared = np.split(several | (count[number] > 1), np.cumsum([r["n"] for r in rows])[:-1])
+            yield _batch([(r["part"], r["bucket"], r["n"], np.packbits(s).tobytes()) for r, s in zip(rows, shared)], marked)
+
+    keys = map_batches(parts, list_keys, "bucket long, part long, n int, keys binary, several binary")
+    return map_batches(keys.repartition("bucket").sortWithinPartitions("bucket"), mark,
+                       "part long, bucket long, n int, bits binary")
+
+
+def cut_up(parts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
+    """Compressed segments whose key several documents may have, by ``bucket`` and ``part``.
+
+    Of equal segments in a part only the first holder's are listed.  A later holder needs no
+    search: all its bytes there are repeated, which ``late`` says.
+    """
+    schema = {"bucket": pa.int64(), "part": pa.int64(), **dict.fromkeys([*FIELDS, "text", "late"], pa.binary())}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(parts_: list[dict]) -> pa.RecordBatch:
-            unpack = zstandard.decompress
-            rows = {name: np.concatenate([np.frombuffer(unpack(p[name]), kind) for p in parts_])
-                    for name, kind in FIELDS.items()}
-            text = np.concatenate([np.frombuffer(unpack(p["text"]), np.uint8) for p in parts_])
-            late = np.concatenate([np.frombuffer(unpack(p["late"]), np.int64).reshape(4, -1) for p in parts_], axis=1)
-            hits = [np.concatenate(x) for x in zip(*repeated_ranges(rows, text))]
-            row, begin, end = _merged(*hits)
-            columns = [np.concatenate([a, b]) for a, b in
-                       zip((rows["doc"][row], rows["text_key"][row], begin, end), late)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "text_key", "begin", "end"])
-
-        bucket, parts_ = None, []
-        for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                if row["bucket"] != bucket and parts_:
-                    yield found(parts_)
-                    parts_ = []
-                bucket = row["bucket"]
-                parts_.append(row)
-        if parts_:
-            yield found(parts_)
+        for part in _rows(batches):
+            if not part["shared"]:
+                continue
+            text, ids, rows = _cut_part(part)
+            bits = np.concatenate([np.unpackbits(np.frombuffer(s["bits"], np.uint8), count=s["n"])
+                                   for s in sorted(part["shared"], key=itemgetter("bucket"))]).astype(bool)
+            use = np.flatnonzero(bits[np.unique(rows["key"], return_inverse=True)[1]])
+            use = use[np.argsort(rows["key"][use], kind="stable")]
+            rows = {name: values[use] for name, values in rows.items()}
+            rows["doc"] = ids[rows["row"]]
+            strings = gather(text, rows["start"], rows["length"])
+            rows["mark"] = fingerprints(strings, rows["length"])
+            _, first = first_holders(rows)
+            ends = np.cumsum(rows["length"], dtype=np.int64)
+            out = []
+            for bucket, at in _by_bucket(_bucket(rows["key"], buckets)):
+                sent = first[at]
+                own = strings[ends[at.start] - rows["length"][at.start]:ends[at.stop - 1]]
+                late = np.stack([rows["start"][at][~sent], (rows["start"] + rows["length"])[at][~sent]])
+                out.append((bucket, part["part"], *(_packed(rows[name][at][sent].astype(kind)) for name, kind in FIELDS.items()),
+                            _packed(own[np.repeat(sent, rows["length"][at])]), _packed(late)))
+            yield _batch(out, schema)
 
-    together = parts.repartition("bucket").sortWithinPartitions("bucket")
-    return map_batches(together, run, "id long, text_key long, begin long, end long")
+    marked = shared.groupBy("part").agg(F.collect_list(F.struct("bucket", "n", "bits")).alias("shared"))
+    return map_batches(parts.join(marked, "part", "left"), run, "bucket long, part long, " + ", ".join(
+        f"{name} binary" for name in [*FIELDS, "text", "late"]))
+
+
+def find_repeats(cut: DataFrame) -> DataFrame:
+    """Begins and ends of the repeated bytes of each ``part``, found bucket by bucket."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(_rows(batches), itemgetter("bucket")):
+            parts = list(group)
+            lists = {name: [_unpacked(p[name], kind) for p in parts] for name, kind in FIELDS.items()}
+            source = np.repeat(np.arange(len(parts)), [len(x) for x in lists["doc"]])
+            rows = {name: np.concatenate(x) for name, x in lists.items()}
+            text = np.concatenate([_unpacked(p["text"], np.uint8) for p in parts])
+            row, begin, end = _merged(*(np.concatenate(x) for x in zip(*repeated_ranges(rows, text))))
+            edges = np.searchsorted(source[row], np.arange(len(parts) + 1))
+            yield _batch([(p["part"], _packed(np.concatenate(
+                [np.stack([begin[a:b], end[a:b]]), _unpacked(p["late"], np.int64).reshape(2, -1)], axis=1)))
+                for p, a, b in zip(parts, edges, edges[1:])], {"part": pa.int64(), "cuts": pa.binary()})
+
+    return map_batches(cut.repartition("bucket").sortWithinPartitions("bucket"), run, "part long, cuts binary")
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -260,30 +365,32 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     without id is kept whole and no other is compared with it.  Rows that repeat an id are
     never earlier than each other.
     """
-    base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    buckets = max(1, -(-text_bytes(docs, text_col) // BUCKET_BYTES))
-    long_enough = base.filter((F.octet_length("text") >= MATCH) & F.col("id").isNotNull())
-    parts = cut_up(long_enough.withColumn("id", F.col("id").cast("long")), buckets)
-    cuts = find_repeats(parts).groupBy("id", "text_key").agg(
-        F.collect_set(F.struct("begin", "end")).alias("cuts"))
-    joined = base.join(cuts, ["id", "text_key"], "left").select("id", "text", "cuts.begin", "cuts.end")
-    kind = docs.schema[id_col].dataType.simpleString()
+    # Stored, as the numbers of the parts must not change when a lost executor's work is redone.
+    parts = stored(pack(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))))
+    size = parts.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    buckets = max(1, -(-size // BUCKET_BYTES))
+    cuts = find_repeats(cut_up(parts, shared_keys(parts, buckets), buckets)).groupBy("part").agg(
+        F.collect_list("cuts").alias("cuts"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, begin, end in zip(*(batch.column(c) for c in ("text", "begin", "end"))):
-                data, removed, spans, kept, at = text.as_py().encode(), 0, 0, [], 0
-                if begin.is_valid:
-                    begin, end = (x.values.to_numpy() for x in (begin, end))
-                    for _, a, b in zip(*_merged(np.zeros(len(begin), np.int64), begin, end)):
-                        kept.append(data[at:a])
-                        removed, spans, at = removed + int(b - a), spans + 1, int(b)
-                out.append((len(data), removed, spans, b"".join([*kept, data[at:]])))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(
-                pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return map_batches(joined, run, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
-                       ).withColumnRenamed("id", id_col)
+            for i, part in enumerate(_rows([batch])):
+                data, sizes = zstandard.decompress(part["text"]), np.array(part["sizes"], np.int64)
+                borders = np.cumsum(np.append(0, sizes))
+                found = np.concatenate([np.zeros((2, 0), np.int64), *(
+                    _unpacked(c, np.int64).reshape(2, -1) for c in part["cuts"] or [])], axis=1)
+                row, begin, end = _merged(np.searchsorted(borders[:-1], found[0], "right") - 1, *found)
+                edges = np.searchsorted(row, np.arange(len(sizes) + 1))
+                kept = []
+                for at, stop, a, b in zip(borders, borders[1:], edges, edges[1:]):
+                    pieces = zip([at, *end[a:b]], [*begin[a:b], stop])
+                    kept.append(b"".join(data[x:y] for x, y in pieces))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids").slice(i, 1).flatten(), pa.array(sizes),
+                     pa.array(sizes - np.array([len(k) for k in kept], np.int64)),
+                     pa.array(np.diff(edges).astype(np.int64)), pa.array(kept, pa.binary())],
+                    [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return map_batches(parts.join(cuts, "part", "left"), run,
+                       f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
