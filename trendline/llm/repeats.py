@@ -24,9 +24,9 @@ from trendline.llm.shingles import mixed, powers
 
 MATCH = 50
 # Length of the strings whose smallest hash within a match decides on its bucket.
-KEY = 24
+KEY = 32
 # Strings that start in one segment, bytes of text cut up at once, and bytes of text a part and a bucket.
-STARTS, SLICE_BYTES, PART_BYTES, BUCKET_BYTES = 64, 1 << 20, 8 << 20, 32 << 20
+STARTS, SLICE_BYTES, PART_BYTES, BUCKET_BYTES = 64, 1 << 16, 8 << 20, 32 << 20
 BASE = 0x9E3779B97F4A7C15
 FIELDS = {"key": np.int64, "mark": np.int64, "doc": np.int64, "start": np.int64, "length": np.int32}
 
@@ -64,7 +64,8 @@ def segments(text: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     ``row`` (number of the text), ``start, length``."""
     first, key = _window_keys(text)
     begin = np.cumsum(sizes, dtype=np.int64) - sizes
-    start = np.union1d(first, begin[sizes >= MATCH])
+    start = np.sort(np.concatenate([first, begin[sizes >= MATCH]]))
+    start = start[np.diff(start, prepend=-1) > 0]
     key = mixed(key[np.searchsorted(first, start, "right") - 1])
     row = np.searchsorted(begin, start, "right") - 1
     runs = np.minimum(np.append(start[1:], len(text)), (begin + sizes)[row] - MATCH + 1) - start
