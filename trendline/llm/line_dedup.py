@@ -1,82 +1,67 @@
 """Remove blocks of lines that a document has in common with an earlier one.
 
-Documents that overlap are found through shared lines: each line that several documents
-hold leads from the later ones to the first, so that the number of pairs grows with the
-lines and not with the square of a group.  A patience diff aligns the two documents of a
-pair between lines that are unique in both, and blocks that agree are deleted from the
-later document.
+Blocks are found through their runs: the shortest runs of neighbouring lines that reach the
+size of a block, one from each line on and one up to each line.  Every line of a common block
+stands in such a run that the block contains, so a run that an earlier document has, too,
+marks lines to delete, wherever it stands in either.  The number of runs grows with the
+lines, and no two documents are compared with each other.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from trendline.llm.common import map_batches, stored, text_key
 
-# An aligned block is deleted when its lines have at least this many characters.
+# A common block is deleted when its lines have at least this many characters.
 BLOCK_CHARS = 30
+# Odd factor by which the place of a line counts in the key of a run, modulo 2 ** 64.
+FACTOR = 0x9E3779B97F4A7C13
 
 
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of pairs (rising in the first number) that rises in the second, too."""
-    tops, piles, before = [], [], []
-    for i, (_, b) in enumerate(pairs):
-        pile = bisect_left(tops, b)
-        tops[pile:pile + 1] = [b]
-        piles[pile:pile + 1] = [i]
-        before.append(piles[pile - 1] if pile else -1)
-    out, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        out.append(pairs[i])
-        i = before[i]
-    return out[::-1]
-
-
-def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Pairs of positions at which the two line sequences agree, both rising."""
-    out, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        i, i_end, j, j_end = todo.pop()
-        while i < i_end and j < j_end and a[i] == b[j]:
-            out.append((i, j))
-            i, j = i + 1, j + 1
-        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
-            i_end, j_end = i_end - 1, j_end - 1
-            out.append((i_end, j_end))
-        in_a, in_b = Counter(a[i:i_end]), Counter(b[j:j_end])
-        place = {line: k for k, line in enumerate(b[j:j_end], j) if in_b[line] == 1}
-        anchors = _longest_rising([(k, place[line]) for k, line in enumerate(a[i:i_end], i)
-                                   if in_a[line] == 1 and line in place])
-        for (k, m), (k_end, m_end) in zip(anchors, [*anchors[1:], (i_end, j_end)]):
-            todo.append((k, k_end, m, m_end))
-        if anchors:
-            todo.append((i, anchors[0][0], j, anchors[0][1]))
-    return sorted(out)
-
-
-def common_lines(later: list[int], earlier: list[int], sizes: list[int], least: int = BLOCK_CHARS) -> list[int]:
-    """Lines of ``later`` in blocks that it shares with ``earlier``; a block runs on in both."""
-    out, block, last = [], [], None
-    for i, j in [*patience_diff(later, earlier), (None, None)]:
-        if i is None or last != (i - 1, j - 1):
-            out += block if sum(sizes[k] for k in block) >= least else []
-            block = []
-        block.append(i)
-        last = (i, j)
-    return out
+def _powers(factor: int, n: int) -> np.ndarray:
+    """The powers of a factor from 0 to n, modulo 2 ** 64."""
+    return np.append(np.uint64(1), np.multiply.accumulate(np.full(n, factor, np.uint64)))
+
+
+def line_runs(hashes: np.ndarray, sizes: np.ndarray, n_lines: np.ndarray,
+              least: int = BLOCK_CHARS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document number, first line, end and key of each run in documents that lie one after the other.
+
+    Equal keys mean equal lines.
+    """
+    n = len(sizes)
+    place, size = np.arange(n + 1), np.append(0, np.cumsum(sizes, dtype=np.int64))
+    end, start = np.searchsorted(size, size + least), np.searchsorted(size, size - least, "right") - 1
+    onward, back = end <= n, start >= 0
+    start, end = np.divmod(np.unique(np.append(place[onward] * (n + 1) + end[onward],
+                                               start[back] * (n + 1) + place[back])), n + 1)
+    doc = np.repeat(np.arange(len(n_lines)), n_lines)
+    inside = doc[start] == doc[end - 1]
+    start, end = start[inside], end[inside]
+    total = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * _powers(FACTOR, n)[:n], dtype=np.uint64))
+    key = (total[end] - total[start]) * _powers(pow(FACTOR, -1, 2 ** 64), n)[start]
+    doc = doc[start]
+    first = (np.cumsum(n_lines) - n_lines)[doc]
+    return doc, start - first, end - first, key.view(np.int64)
+
+
+def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The lines in at least one of the runs."""
+    return np.flatnonzero(np.cumsum(np.bincount(starts, minlength=ends.max() + 1) - np.bincount(ends)) > 0)
 
 
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``n_lines``, ``n_removed`` and the remaining ``text``.
 
-    A document is compared with the first holder (smallest id) of each line it shares; blank
-    lines lead to nobody.  Null is the empty text, which has no lines.  A document without id
-    keeps its text.  Rows that repeat an id and its text are one document.
+    Deleted are all lines in blocks of ``BLOCK_CHARS`` characters or more, spaces around lines not
+    counted, that a document with a smaller id has, too.  Null is the empty text, which has no
+    lines.  A document without id keeps its text.  Rows that repeat an id and its text are one
+    document.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n"))
@@ -84,26 +69,30 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hashed = stored(base.filter("id is not null").select(
         F.struct("id", "text_key").alias("doc"), F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform("lines", lambda x: F.length(F.trim(x))).alias("sizes")))
-    held = hashed.select("doc", F.explode(F.arrays_zip("hashes", "sizes")).alias("line")).filter(
-        "line.sizes > 0").select("doc", F.col("line.hashes").alias("hash"))
-    first = held.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("other")).filter("owner != other")
-    pairs = held.join(first, "hash").filter("doc != owner").select("doc", "owner").distinct()
-    rows = (pairs.join(hashed, "doc")
-            .join(hashed.select(F.col("doc").alias("owner"), F.col("hashes").alias("earlier")), "owner")
-            .select("doc", "hashes", "sizes", "earlier"))
     kind = hashed.schema["doc"].dataType.simpleString()
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = batch.column("hashes"), batch.column("sizes")
+            doc, start, end, key = line_runs(hashes.flatten().to_numpy(), sizes.flatten().to_numpy(),
+                                             hashes.value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(doc)), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
+                 pa.array(key)], ["doc", "start", "end", "key"])
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [common_lines(later.as_py(), earlier.as_py(), sizes.as_py()) for later, earlier, sizes in
-                   zip(batch.column("hashes"), batch.column("earlier"), batch.column("sizes"))]
+            cut = [covered(starts.values.to_numpy(), ends.values.to_numpy())
+                   for starts, ends in zip(batch.column("starts"), batch.column("ends"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(cut, pa.list_(pa.int32()))],
                                              ["doc", "cut"])
 
-    # A document has at most one partner for each of its lines, whatever the size of its group.
-    cuts = (map_batches(rows, run, f"doc {kind}, cut array<int>").filter(F.size("cut") > 0)
-            .groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
-            .select("doc.id", "doc.text_key", "cut"))
+    runs = map_batches(hashed, find, f"doc {kind}, start int, end int, key long")
+    first = runs.groupBy("key").agg(F.min("doc").alias("owner"), F.max("doc").alias("other")).filter("owner != other")
+    shared = (runs.join(first.select("key", "owner"), "key").filter("doc != owner")
+              .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+              .select("doc", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends")))
+    cuts = map_batches(shared, mark, f"doc {kind}, cut array<int>").select("doc.id", "doc.text_key", "cut")
     joined = base.join(cuts, ["id", "text_key"], "left")
     kept = F.when(F.col("cut").isNull(), F.col("lines")).otherwise(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut")),
