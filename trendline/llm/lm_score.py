@@ -1,130 +1,155 @@
-"""Score texts by cross-entropy difference between two n-gram language models.
+"""Score texts by cross-entropy difference between two word-pair language models.
 
 The target model is counted on texts known to be good, the background model on all texts.
-Both predict characters from the three before and share one vocabulary: the most frequent
-UTF-8 bytes of the corpus, with one symbol for all others.  The count table is therefore
-of bounded size, however large the corpus, and may be broadcast.  A text's score is the
-mean, over its characters, of the target's loss less the background's.
+Both predict words from the word before, and know every word and pair of the corpus.  As
+their tables grow with the corpus, no process holds them whole: texts are kept in parts,
+each part lists its distinct words and pairs, and gets back how often the corpus has them.
+A pair that is in every text is so sent once for each part.  A text's score is the mean,
+over its words, of the target's loss less the background's.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from trendline.llm.common import map_batches
+from trendline.llm.common import map_batches, stored
+from trendline.llm.repeats import _batch, _bucket, _by_bucket, _packed, _rows, _unpacked, pack
+from trendline.llm.shingles import _word_hashes, mixed
 
-# Vocabulary size and length of the n-grams: 40 ** 4 = 2.56 million counts at most.
-SYMBOLS, ORDER = 40, 4
-# Weight of the shorter context, in observations, when a longer one is rarely seen.
-BACK_OFF = 5.0
+# Weight of single words, in observations, when the word before is rarely seen, and share of
+# the more general model in the chance of a single word.
+BACK_OFF, GENERAL = 5.0, 0.1
 # Up to so many target ids are broadcast (about 20 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-# Texts are counted in parts of this many bytes.
-PART = 4 << 20
+# Words and pairs of so many bytes of text are added up at once.
+BUCKET_BYTES = 16 << 20
+# Punctuation and characters of three or more bytes in UTF-8, as Chinese ones, are words by themselves.
+SINGLE = re.compile(rb"([\xE0-\xFF][\x80-\xBF]+|[!-/:-@\[-`{-\x7E])")
+SPACES = bytes(b if b > 32 else 32 for b in range(256))
+# Stands before the first word of a text.
+BEGIN = np.uint64(0x5851F42D4C957F2D)
 
 
-def _parts(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """Number of the text and its bytes, long texts in parts that overlap by an n-gram's context."""
-    for n, text in enumerate(texts):
-        data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-        for start in range(0, len(data), PART):
-            yield n, data[max(0, start - ORDER + 1):start + PART]
+def words_of(part: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of each word of a part, with ``BEGIN`` before those of each text."""
+    data, ends = zstandard.decompress(part["text"]), np.cumsum([0, *part["sizes"]])
+    texts = [SINGLE.sub(rb" \1 ", data[a:b].translate(SPACES)) for a, b in zip(ends, ends[1:])]
+    start, word = _word_hashes(b" ".join(texts))
+    text = np.searchsorted(np.cumsum([0] + [len(t) + 1 for t in texts]), start, "right") - 1
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    return np.insert(text, first, text[first]), np.insert(word, first, BEGIN)
 
 
-def grams(data: np.ndarray, symbol_of: np.ndarray) -> np.ndarray:
-    """The numbers of all n-grams of a text; the first byte without full context is left out."""
-    symbols = symbol_of[data]
-    out = np.zeros(max(0, len(data) - ORDER + 1), np.int32)
-    for i in range(ORDER if len(out) else 0):
-        out = out * SYMBOLS + symbols[i:i + len(out)]
-    return out
+def listed(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order; which words follow another; the places of all words' and these pairs' keys.
 
-
-def vocabulary(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Symbol of each byte value: the most frequent ones their own, all others 0."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for batch in batches:
-            for _, data in _parts(batch.column("text").to_pylist()):
-                counts += np.bincount(data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(counts)], ["byte", "n"])
-
-    counted = (map_batches(docs.select(F.col(text_col).alias("text")), run, "byte int, n long")
-               .groupBy("byte").agg(F.sum("n").alias("n")).filter("n > 0")
-               .orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect())
-    symbol_of = np.zeros(256, np.int32)
-    for symbol, row in enumerate(counted, 1):
-        symbol_of[row["byte"]] = symbol
-    return symbol_of
-
-
-def count_grams(rows: DataFrame, symbol_of: np.ndarray) -> DataFrame:
-    """``gram, background, target`` counts over all rows of ``text, is_target``."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SYMBOLS ** ORDER), np.int64)
-        for batch in batches:
-            target = batch.column("is_target").to_pylist()
-            for n, data in _parts(batch.column("text").to_pylist()):
-                found, times = np.unique(grams(data, symbol_of), return_counts=True)
-                counts[0, found] += times
-                if target[n]:
-                    counts[1, found] += times
-        seen = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[0, seen]),
-                                          pa.array(counts[1, seen])], ["gram", "background", "target"])
-
-    return (map_batches(rows, run, "gram int, background long, target long").groupBy("gram")
-            .agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each n-gram's last symbol given those before; shorter contexts fill gaps."""
-    counts = counts.reshape((SYMBOLS,) * ORDER).astype(float)
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for context in range(ORDER):
-        seen = counts.sum(axis=tuple(range(ORDER - 1 - context)))
-        chance = (seen + BACK_OFF * chance) / (seen.sum(-1, keepdims=True) + BACK_OFF)
-    return -np.log2(chance).astype(np.float32).ravel()
+    The first key, 0, stands for the number of words.  Keys of words are odd, those of pairs even.
+    """
+    follows = np.flatnonzero(word != BEGIN)
+    pair = mixed(word[follows - 1] * np.uint64(3) + word[follows]) & ~np.uint64(1)
+    keys, place = np.unique(np.concatenate([np.zeros(1, np.uint64), word | np.uint64(1), pair]), return_inverse=True)
+    return keys, follows, place[1:len(word) + 1], place[len(word) + 1:]
+
+
+def _own(text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How often the text of each word or pair has it."""
+    _, number, count = np.unique(text * (place.max(initial=0) + 1) + place, return_inverse=True, return_counts=True)
+    return count[number]
+
+
+def corpus_counts(parts: DataFrame, buckets: int) -> DataFrame:
+    """For each ``part`` and ``bucket``, ``background`` and ``target`` counts of its keys in the whole corpus."""
+    sent = {"bucket": pa.int64(), "part": pa.int64(), **dict.fromkeys(["keys", "background", "target"], pa.binary())}
+    added = {"part": pa.int64(), "bucket": pa.int64(), "background": pa.binary(), "target": pa.binary()}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _rows(batches):
+            text, word = words_of(part)
+            keys, follows, words, pairs = listed(word)
+            good = np.array([i["is_target"] for i in part["ids"]], bool)[text]
+            counts = []
+            for use in (np.ones(len(word), bool), good):
+                n = np.bincount(np.append(words[use], pairs[use[follows]]), minlength=len(keys))
+                n[0] = use[follows].sum()
+                counts.append(n.astype(np.uint32))
+            yield _batch([(bucket, part["part"], _packed(keys[at]), *(_packed(n[at]) for n in counts))
+                          for bucket, at in _by_bucket(_bucket(keys, buckets))], sent)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(_rows(batches), itemgetter("bucket")):
+            rows = list(group)
+            keys = [_unpacked(r["keys"], np.uint64) for r in rows]
+            edges = np.cumsum([len(k) for k in keys])[:-1]
+            place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+            totals = [np.split(np.bincount(place, np.concatenate([_unpacked(r[n], np.uint32) for r in rows]))
+                               .astype(np.int64)[place], edges) for n in ("background", "target")]
+            yield _batch([(r["part"], r["bucket"], _packed(b), _packed(t)) for r, b, t in zip(rows, *totals)], added)
+
+    counted = map_batches(parts, count, "bucket long, part long, keys binary, background binary, target binary")
+    return map_batches(counted.repartition("bucket").sortWithinPartitions("bucket"), add,
+                       "part long, bucket long, background binary, target binary")
+
+
+def word_losses(part: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, target loss and background loss of each word, in bits.
+
+    A text's own words are taken out of the counts, or the models would know it by heart.
+    """
+    text, word = words_of(part)
+    _, follows, words, pairs = listed(word)
+    good = np.array([i["is_target"] for i in part["ids"]], bool)[text[follows]]
+    own_words, own_pairs = _own(text, words), _own(text[follows], pairs)
+    length = np.bincount(text[follows], minlength=len(part["ids"]))[text[follows]]
+    counts = sorted(part["counts"], key=itemgetter("bucket"))
+    size = np.concatenate([_unpacked(c["background"], np.int64) for c in counts])[0]
+    chance, out = 1 / max(1, size), []
+    for name, own in (("background", 1), ("target", good)):
+        n = np.concatenate([_unpacked(c[name], np.int64) for c in counts])
+        others, seen = n[0] - own * length, n[words[follows]] - own * own_words[follows]
+        chance = np.where(others > 0, (1 - GENERAL) * seen / np.maximum(1, others) + GENERAL * chance, chance)
+        before = n[words[follows - 1]] - own * own_words[follows - 1]
+        out.append(-np.log2((n[pairs] - own * own_pairs + BACK_OFF * chance) / (before + BACK_OFF)))
+    return text[follows], out[1], out[0]
 
 
 def cross_entropy_difference(docs: DataFrame, good: DataFrame, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``n_tokens``, ``target_loss``, ``background_loss``, ``score``.
 
-    ``good`` lists the ids of the target texts.  Losses are mean bits per character; a lower
-    ``score`` is more like the target.  Texts shorter than an n-gram, null ones included, have
-    no tokens and score 0.  Repeated rows each get a row.  Without target texts the target
-    model knows nothing and all symbols are equally likely to it.
+    ``good`` lists the ids of the target texts.  Losses are mean bits per word, by what the
+    other texts say; a lower ``score`` is more like the target.  Texts without words, null
+    ones included, have no tokens and score 0.  Repeated rows each get a row.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     target = good.select(F.col(id_col).alias("id"), F.lit(True).alias("is_target")).distinct()
     if target.count() <= BROADCAST_IDS:
         target = F.broadcast(target)
-    symbol_of = vocabulary(docs, text_col)
-    marked = rows.join(target, "id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = np.zeros((2, SYMBOLS ** ORDER))
-    table = count_grams(marked, symbol_of).toArrow()  # bounded by the vocabulary
-    counts[:, table["gram"].to_numpy()] = table["background"].to_numpy(), table["target"].to_numpy()
-    model = docs.sparkSession.sparkContext.broadcast(np.stack([losses(counts[0]), losses(counts[1])]))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Stored, as the numbers of the parts must not change when a lost executor's work is redone.
+    parts = stored(pack(rows.join(target, "id", "left").select(
+        F.struct("id", F.coalesce("is_target", F.lit(False)).alias("is_target")).alias("id"), "text")))
+    size = parts.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    counts = corpus_counts(parts, max(1, -(-size // BUCKET_BYTES))).groupBy("part").agg(
+        F.collect_list(F.struct("bucket", "background", "target")).alias("counts"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        background, wanted = model.value
         for batch in batches:
-            sums = np.zeros((3, batch.num_rows))
-            for n, data in _parts(batch.column("text").to_pylist()):
-                found = grams(data, symbol_of)
-                sums[:, n] += len(found), wanted[found].sum(dtype=float), background[found].sum(dtype=float)
-            means = sums[1:] / np.maximum(1, sums[0])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sums[0].astype(np.int64)), *map(pa.array, means),
-                 pa.array(means[0] - means[1])], ["id", "n_tokens", "target_loss", "background_loss", "score"])
+            for i, part in enumerate(_rows([batch])):
+                text, *losses = word_losses(part)
+                n = np.bincount(text, minlength=len(part["ids"]))
+                means = [np.bincount(text, loss, len(n)) / np.maximum(1, n) for loss in losses]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids").slice(i, 1).flatten().field("id"), pa.array(n.astype(np.int64)),
+                     *map(pa.array, means), pa.array(means[0] - means[1])],
+                    ["id", "n_tokens", "target_loss", "background_loss", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return map_batches(rows, run, f"id {kind}, n_tokens long, target_loss double, background_loss double, "
-                                  "score double").withColumnRenamed("id", id_col)
+    return map_batches(parts.join(counts, "part"), run, f"id {kind}, n_tokens long, target_loss double, "
+                       "background_loss double, score double").withColumnRenamed("id", id_col)
