@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendline.llm import (bpe, decontaminate, exact_dedup, jaccard_join, licences, line_dedup, lm_score,
-                           repeats, toxicity, warc)
+from trendline.llm import (bpe, decontaminate, exact_dedup, hard_negatives, jaccard_join, licences, line_dedup,
+                           lm_score, quality_rules, repeats, token_alignment, toxicity, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,26 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of each document repeats passages of earlier ones, and a digest of the rest."""
     return repeats.drop_repeats(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_by_quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are worth keeping, by the votes of simple quality rules."""
+    return quality_rules.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector and each of its nearest of the same label, the nearest of other labels.
+
+    Every seventh vector takes part under the next label, as a share of wrong labels to mine among.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, tables_dir, "embeddings").withColumn("label", label),
+                                         F.col("vec_id") % 100 == 0)
+
+
+def token_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers split each document differently, and how usual these differences are."""
+    piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), tokenizer_file(), piece_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
