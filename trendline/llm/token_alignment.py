@@ -13,6 +13,7 @@ the totals of the links that it holds.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from trendline.llm.bpe import PIECES, BytePairCodec
 from trendline.llm.common import map_batches, stored
 
-# Windows remembered by each Python worker (about 300 bytes each), and links (occurring pairs
-# of a document) in a part.
-REMEMBERED, PART_LINKS = 250_000, 1_000_000
+# Windows after which a Python worker forgets those not seen of late (about 300 bytes each), and
+# links (distinct ones of each document) in a part.
+REMEMBERED, PART_LINKS = 120_000, 1_000_000
 NO_TOKENS = (0, 0, 0, "", b"", b"")
 
 
@@ -42,6 +43,7 @@ class TokenAligner(dict):
         import tiktoken
 
         super().__init__()
+        self.earlier: dict[tuple[bytes, bytes], tuple[str, bytes, int]] = {}
         codec = BytePairCodec(byte_file)
         if any(later <= earlier for earlier, later in zip(codec.joined, codec.joined[1:])):
             raise ValueError(f"{byte_file} does not number its tokens in the order of merging")
@@ -53,30 +55,41 @@ class TokenAligner(dict):
         self.bytes_a = [codec.bytes_of.get(i, b"") for i in range(max(codec.bytes_of) + 1)]
         self.bytes_b = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
                         else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(len(pieces))]
-        self.length_a, self.length_b = (np.array([len(t) for t in ts]) for ts in (self.bytes_a, self.bytes_b))
+        self.sizes = [[len(t) for t in ts] for ts in (self.bytes_a, self.bytes_b)]
+        self.length_a, self.length_b = map(np.array, self.sizes)
         self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in ts]) for ts in (self.bytes_a, self.bytes_b))
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes, int]:
-        a, b = (np.frombuffer(ids, np.int32).tolist() for ids in window)
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                end_a += len(self.bytes_a[a[i]])
-            if step_b:
-                end_b += len(self.bytes_b[b[j]])
-        found = self[window] = ";".join(groups), np.array(links, np.int64).tobytes(), len(groups)
+        if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+        found = self[window] = self.earlier.get(window) or self._align_window(*window)
         return found
 
+    def _align_window(self, ids_a: bytes, ids_b: bytes) -> tuple[str, bytes, int]:
+        a, b = memoryview(ids_a).cast("i").tolist(), memoryview(ids_b).cast("i").tolist()
+        if len(a) == 1 or len(b) == 1:  # a single token overlaps all of the other side
+            return (f"{','.join(map(str, a))}|{','.join(map(str, b))}",
+                    struct.pack(f"<{len(a) * len(b)}q", *(i << 32 | j for i in a for j in b)), 1)
+        size_a, size_b = self.sizes
+        groups, links, i, j = [], [], 0, 0
+        while i < len(a):
+            first_a, first_b = i, j
+            ahead = size_a[a[i]] - size_b[b[j]]  # bytes by which A's end is beyond B's
+            links.append(a[i] << 32 | b[j])
+            while ahead:
+                if ahead < 0:
+                    i += 1
+                    ahead += size_a[a[i]]
+                else:
+                    j += 1
+                    ahead -= size_b[b[j]]
+                links.append(a[i] << 32 | b[j])
+            i, j = i + 1, j + 1
+            groups.append(f"{a[first_a]}|{b[first_b]}" if i - first_a == j - first_b == 1 else
+                          f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
+        return ";".join(groups), struct.pack(f"<{len(links)}q", *links), len(groups)
+
     def align(self, text: str | None) -> tuple[int, int, int, str, bytes, bytes]:
         """Numbers of A tokens, B tokens and groups; the groups; distinct links and how often each occurs."""
         if not text:
@@ -90,8 +103,6 @@ class TokenAligner(dict):
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         cuts = np.intersect1d(ends_a[:-1][self.spaced_a[a[1:]]], ends_b[:-1][self.spaced_b[b[1:]]], assume_unique=True)
         at_a, at_b = ([0, *((np.searchsorted(ends, cuts) + 1) * 4).tolist(), len(ends) * 4] for ends in (ends_a, ends_b))
-        if len(self) > REMEMBERED:
-            self.clear()
         ids_a, ids_b = a.tobytes(), b.tobytes()
         windows = [self[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
         groups, links, counts = zip(*windows)
