@@ -70,6 +70,23 @@ def test_keyword_day_counts_counts_each_search_once(spark):
     }
 
 
+def test_one_id_under_two_keywords_and_sessions_of_the_earliest_copies(spark):
+    # Invented searches: event 1 is reused for another keyword and delivered from several sessions.
+    rows = [
+        (1, 10, _t(2), _t(2), "SEO", "US", 0, "web"),
+        (1, 11, _t(2), _t(3), "SEO", "US", 0, "web"),               # same time, other session
+        (1, 12, _t(3), _t(3), "SEO", "US", 0, "web"),               # later copy
+        (1, 10, _t(4), _t(4), "email marketing", "US", 0, "web"),   # same id, other keyword
+        (2, 10, _t(2), _t(2), "SEO", "US", 0, "web"),
+    ]
+    events = spark.createDataFrame(rows, SCHEMA)
+    got = {(r.date.day, r.keyword): (r.searches, r.sessions)
+           for r in keyword_day_counts(events, ["SEO", "email marketing"]).collect()}
+    assert got == {(2, "SEO"): (2, 2), (4, "email marketing"): (1, 1)}
+    series = interest_over_time(events, ["SEO", "email marketing"], "2025-01-02", "2025-01-04").collect()
+    assert {(r.date.day, r["SEO"], r["email marketing"]) for r in series} == {(2, 100, 0), (3, 0, 0), (4, 0, 50)}
+
+
 def test_first_copies_prefers_earliest_delivery_then_nulls_first(spark):
     rows = [
         (1, 10, _t(1), _t(3), "b", "US", 0, "web"),

@@ -130,10 +130,7 @@ def test_related_landing_keeps_requests_without_lists(spark, scratch):
 def test_quality_report_finds_a_missing_raw_column(spark, scratch):
     paths = L.LayerPaths(scratch)
     L.daily_refresh(_trends(spark, [1, 2]), None, None, paths)
-    # The files are replaced, so their rows are taken out first.
-    raw = L.load_raw_trends(spark, paths.raw_trends).drop("SEO")
-    raw = spark.createDataFrame(raw.collect(), raw.schema)
-    L.write_csv(raw, paths.raw_trends, ["fetch_id"])
+    L.raw_trends_landings(spark, paths.raw_trends).add(L.load_raw_trends(spark, paths.raw_trends).drop("SEO"))
     report = {r.check_name: r for r in quality_report(refresh.stored_layers(spark, paths), REFRESH_RULES).collect()}
     assert (report["raw_has_SEO"].observed, report["raw_has_SEO"].passed) == (0, False)
     assert report["raw_has_week"].passed

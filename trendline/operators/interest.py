@@ -22,7 +22,6 @@ from pyspark.sql import Window
 from trendline.functions.dates import local_date, utc_date
 from trendline.functions.scoring import interest_score
 from trendline.keywords import KeywordSet
-from trendline.operators.dedupe import first_copies
 
 
 def _as_date(d) -> _dt.date:
@@ -34,17 +33,14 @@ def _instant(d: _dt.date, minutes_west: int) -> _dt.datetime:
             + _dt.timedelta(minutes=minutes_west))
 
 
-def matching_searches(events: DataFrame, keywords: Sequence[str] | KeywordSet,
-                      start=None, end=None, tz_offset_min: int = 0,
-                      scope: Sequence[str] = (), where: Column | None = None) -> DataFrame:
-    """First deliveries of searches for the keywords, with their day.
+def _copies(events: DataFrame, keywords: Sequence[str] | KeywordSet, start=None, end=None,
+            tz_offset_min: int = 0, where: Column | None = None) -> DataFrame:
+    """Rows of the log that search a keyword.
 
-    Output ``(event_id, session_id, scope..., term, day)``.  The term list and the
-    time range become Parquet filters, so non-matching row groups are skipped.
-    Copies of a search (same ``event_id``) count once, at their earliest ``ts``.
+    The term list and the time range become Parquet filters, so non-matching row groups
+    are skipped.
     """
-    kws = KeywordSet.of(keywords)
-    ev = events.where(F.col("term").isin(list(kws.keywords)))
+    ev = events.where(F.col("term").isin(list(KeywordSet.of(keywords).keywords)))
     if where is not None:
         ev = ev.where(where)
     if start is not None:
@@ -52,10 +48,21 @@ def matching_searches(events: DataFrame, keywords: Sequence[str] | KeywordSet,
     if end is not None:
         ev = ev.where(F.col("ts") < F.lit(_instant(_as_date(end) + _dt.timedelta(days=1),
                                                     tz_offset_min)))
-    ev = first_copies(ev.select("event_id", "ts", "session_id", *scope, "term"), "event_id",
-                      ("ts", "session_id", *scope, "term"))
+    return ev
+
+
+def matching_searches(events: DataFrame, keywords: Sequence[str] | KeywordSet,
+                      start=None, end=None, tz_offset_min: int = 0,
+                      scope: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+    """Searches for the keywords, with their day: ``(event_id, scope..., term, day)``.
+
+    Copies of a search (same ``event_id``, keyword and scope) count once, at their earliest
+    ``ts``; an id found under two keywords is a search for each.
+    """
+    searches = _copies(events, keywords, start, end, tz_offset_min, where).groupBy(
+        "event_id", *scope, "term").agg(F.min("ts").alias("ts"))
     day = utc_date("ts") if not tz_offset_min else local_date("ts", tz_offset_min)
-    return ev.select("event_id", "session_id", *scope, "term", day.alias("day"))
+    return searches.select("event_id", *scope, "term", day.alias("day"))
 
 
 def _standard_names(events: DataFrame, ts: str, term: str, event_key: str,
@@ -115,11 +122,17 @@ def keyword_day_counts(events: DataFrame, keywords: Sequence[str] | KeywordSet,
                        session: str = "session_id") -> DataFrame:
     """Searches and sessions per UTC day for each keyword (unscored), whole log.
 
-    Output ``(date, keyword, searches, sessions)``, only cells with a search.
+    Output ``(date, keyword, searches, sessions)``, only cells with a search.  Copies of a
+    search count once, on the day of their earliest ``ts``; its sessions are those of all
+    copies that carry that ``ts``.
     """
-    hits = matching_searches(_standard_names(events, ts, term, event_key, session), keywords)
-    return (hits.groupBy(F.col("day").alias("date"), F.col("term").alias("keyword"))
-            .agg(F.count(F.lit(1)).alias("searches"),
+    copies = _copies(_standard_names(events, ts, term, event_key, session), keywords).select(
+        "event_id", "term", "ts", "session_id").distinct()
+    by_time = Window.partitionBy("event_id", "term").orderBy(F.col("ts").asc_nulls_last())
+    earliest = copies.select("term", "ts", "session_id", F.rank().over(by_time).alias("place"),
+                             F.row_number().over(by_time).alias("copy")).where(F.col("place") == 1)
+    return (earliest.groupBy(utc_date("ts").alias("date"), F.col("term").alias("keyword"))
+            .agg(F.count_if(F.col("copy") == 1).alias("searches"),
                  F.count_distinct("session_id").alias("sessions")))
 
 

@@ -2,14 +2,13 @@
 
 Layout under a root folder:
 
-* ``raw/trends``   headered CSV, one folder per request (``fetch_id=<id>``)
-* ``raw/related``  headered CSV, one folder per request
+* ``raw/trends``   headered CSV, one folder per run, and an index of its requests
+* ``raw/related``  the same for related queries
 * ``silver``       Parquet
 * ``gold``         the published table (Parquet, or Delta where installed)
 
-Landing replaces only the requests present in the input (dynamic partition
-overwrite), so a request that returned nothing keeps its earlier files, and a
-rerun replaces rather than appends.
+Of each request the latest landing counts, so a request that returned nothing
+keeps its earlier rows, and a rerun replaces rather than appends.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import datetime as _dt
 import logging
 import uuid
 from dataclasses import dataclass, field
+from collections.abc import Callable
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,20 +26,13 @@ from pyspark.sql import functions as F
 from trendline.keywords import KeywordSet
 from trendline.operators.cleaning import build_silver
 from trendline.operators.reshape import raw_trends
-from trendline.sources.files import (
-    publish_table,
-    read_csv_present,
-    read_csv_typed,
-    read_gold,
-    read_parquet,
-    write_csv,
-    write_parquet,
-)
+from trendline.sources.files import publish_table, read_gold, read_parquet, write_parquet
+from trendline.sources.landings import Landings
 
 
 def raw_trends_schema(keywords: Sequence[str] | KeywordSet | None = None,
                       week_type: str = "string") -> str:
-    """Declared columns of the landed raw trends (``fetch_id`` is the folder key)."""
+    """Declared columns of the landed raw trends."""
     kws = KeywordSet.of(keywords)
     scores = ", ".join(f"`{c}` int" for c in kws.columns)
     return f"fetch_id bigint, week {week_type}, {scores}"
@@ -77,13 +70,18 @@ class LayerPaths:
 
 @dataclass
 class StageResult:
-    """What a stage wrote: row count, requests skipped, and the data as read back."""
+    """What a stage wrote: row count, requests skipped, and how to read its layer back."""
 
     rows: int
-    data: DataFrame
+    read: Callable[[], DataFrame]
     skipped: DataFrame | None = None
     extra: dict = field(default_factory=dict)
 
+    @property
+    def data(self) -> DataFrame:
+        """The layer as read back."""
+        return self.read()
+
 
 def _count_while_writing(df: DataFrame, name: str, write) -> int:
     """Write ``df`` and return its row count, observed during the same job."""
@@ -120,11 +118,19 @@ def land_raw_trends(trend_rows: DataFrame, requests: DataFrame | None, paths: La
     """
     spark = trend_rows.sparkSession
     raw = raw_trends(trend_rows, keywords)
-    rows = _count_while_writing(raw, "raw_trends",
-                                lambda d: write_csv(d, paths.raw_trends, ["fetch_id"]))
+    rows = raw_trends_landings(spark, paths.raw_trends, keywords).add(raw)
     skipped = _store_skipped(requests, trend_rows, paths, "trends")
     log.info("raw trends: landed %d rows under %s", rows, paths.raw_trends)
-    return StageResult(rows, load_raw_trends(spark, paths.raw_trends, keywords), skipped)
+    return StageResult(rows, lambda: load_raw_trends(spark, paths.raw_trends, keywords), skipped)
+
+
+def raw_trends_landings(spark: SparkSession, path: str,
+                        keywords: Sequence[str] | KeywordSet | None = None) -> Landings:
+    return Landings(spark, path, raw_trends_schema(keywords))
+
+
+def raw_related_landings(spark: SparkSession, path: str) -> Landings:
+    return Landings(spark, path, RAW_RELATED_SCHEMA)
 
 
 def load_raw_trends(spark: SparkSession, path: str,
@@ -138,7 +144,7 @@ def load_raw_trends(spark: SparkSession, path: str,
     from trendline.functions.dates import parse_date_text
 
     kws = KeywordSet.of(keywords)
-    df = read_csv_typed(spark, path, raw_trends_schema(kws), partition_cols=["fetch_id"])
+    df = raw_trends_landings(spark, path, kws).read()
     week = parse_date_text("week") if parse_week else F.col("week")
     return df.select("fetch_id", week.alias("week"), *[F.col(f"`{c}`") for c in kws.columns])
 
@@ -146,7 +152,7 @@ def load_raw_trends(spark: SparkSession, path: str,
 def landed_raw_trends(spark: SparkSession, path: str,
                       keywords: Sequence[str] | KeywordSet | None = None) -> DataFrame:
     """Landed raw trends with the columns they have, so that checks can find one missing."""
-    return read_csv_present(spark, path, raw_trends_schema(KeywordSet.of(keywords)), partition_cols=["fetch_id"])
+    return raw_trends_landings(spark, path, keywords).read_present()
 
 
 def land_raw_related(related_rows: DataFrame, paths: LayerPaths,
@@ -158,17 +164,15 @@ def land_raw_related(related_rows: DataFrame, paths: LayerPaths,
     """
     spark = related_rows.sparkSession
     rel = related_rows.select("query", "value", "source_keyword", "fetch_id")
-    rows = _count_while_writing(rel, "raw_related",
-                                lambda d: write_csv(d, paths.raw_related, ["fetch_id"]))
+    rows = raw_related_landings(spark, paths.raw_related).add(rel)
     skipped = _store_skipped(requests, related_rows, paths, "related")
     log.info("raw related: landed %d rows under %s", rows, paths.raw_related)
-    return StageResult(rows, load_raw_related(spark, paths.raw_related), skipped)
+    return StageResult(rows, lambda: load_raw_related(spark, paths.raw_related), skipped)
 
 
 def load_raw_related(spark: SparkSession, path: str) -> DataFrame:
     """Read landed raw related queries back with every text intact."""
-    df = read_csv_typed(spark, path, RAW_RELATED_SCHEMA, partition_cols=["fetch_id"])
-    return df.select("query", "value", "source_keyword", "fetch_id")
+    return raw_related_landings(spark, path).read()
 
 
 def land_raw(trend_rows: DataFrame, related_rows: DataFrame | None, requests: DataFrame | None,
@@ -201,7 +205,7 @@ def write_silver(spark: SparkSession, paths: LayerPaths,
     # When no row is clean, Spark can cut the observed part out of the plan.
     raw_rows = int(raw_obs.get.get("rows", 0)) if rows else landed.count()
     log.info("silver: %d raw rows read, %d clean rows written to %s", raw_rows, rows, paths.silver)
-    return StageResult(rows, read_parquet(spark, paths.silver), extra={"raw_rows": raw_rows})
+    return StageResult(rows, lambda: read_parquet(spark, paths.silver), extra={"raw_rows": raw_rows})
 
 
 def publish_gold(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -> StageResult:
@@ -209,7 +213,7 @@ def publish_gold(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -
     silver = read_parquet(spark, paths.silver)
     rows = _count_while_writing(silver, "gold", lambda d: publish_table(d, paths.gold, fmt))
     log.info("gold: published %d rows to %s (%s)", rows, paths.gold, fmt)
-    return StageResult(rows, read_gold(spark, paths.gold, fmt))
+    return StageResult(rows, lambda: read_gold(spark, paths.gold, fmt))
 
 
 STAGES = ("raw_trends", "raw_related", "silver", "gold")

@@ -82,7 +82,7 @@ def gold_current_by_geo(spark: SparkSession, tables_dir: str, out: str | None =
     out = out or new_workspace(spark, "gold_by_geo")
     gold = region_gold(current_series_by_geo(spark, tables_dir))
     write_region_gold(gold, out, fmt)
-    return read_gold(spark, out, fmt).drop("region").select(*gold.columns)
+    return read_gold(spark, out, fmt, gold.schema).select(*gold.columns)
 
 
 LATEST_REQUEST_CTE = """latest AS (

@@ -2,7 +2,8 @@
 
 The tracked keywords come from ``tracked_keywords``.  A search matches a
 keyword only when its term equals the keyword exactly (case, spaces and
-Unicode form included).  Copies of a search (same ``event_id``) count once.
+Unicode form included).  Copies of a search (same ``event_id`` and keyword)
+count once.
 """
 
 from __future__ import annotations
@@ -102,8 +103,9 @@ def events_silver_by_geo(spark: SparkSession, tables_dir: str, out: str | None =
                           kws, keys=("geo",))
     out = out or new_workspace(spark, "events_silver_by_geo")
     keyed = silver.withColumn("region", F.concat(F.lit("g_"), F.col("geo")))
-    write_parquet(keyed, out, partition_by=["region"])
-    return spark.read.parquet(out).select(*silver.columns)
+    # Regions that are gone from the log must not stay behind.
+    write_parquet(keyed, out, partition_by=["region"], replace_all=True)
+    return spark.read.schema(keyed.schema).parquet(out).select(*silver.columns)
 
 
 def dedupe_search_events(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -119,18 +121,17 @@ def events_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FIRST_MATCHING_CTE = """kw AS (SELECT position, keyword FROM tracked_keywords),
-f AS (
-    SELECT * FROM (
-        SELECT event_id, session_id, term, ts,
-               row_number() OVER (PARTITION BY event_id ORDER BY ts, session_id, term) AS rn
-        FROM search_events WHERE term IN (SELECT keyword FROM kw)) x
-    WHERE rn = 1)"""
+copies AS (
+    SELECT event_id, session_id, term, ts, min(ts) OVER (PARTITION BY event_id, term) AS first_ts
+    FROM search_events WHERE term IN (SELECT keyword FROM kw)),
+f AS (SELECT DISTINCT event_id, term, first_ts AS ts FROM copies)"""
 
 KEYWORD_DAY_COUNTS_SQL = f"""
 WITH {FIRST_MATCHING_CTE}
-SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, term AS keyword,
-       CAST(count(*) AS BIGINT) AS searches, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
-FROM f GROUP BY ALL
+SELECT CAST(first_ts AT TIME ZONE 'UTC' AS DATE) AS date, term AS keyword,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS searches,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
+FROM copies WHERE ts = first_ts GROUP BY ALL
 """
 
 

@@ -9,9 +9,10 @@ multi-line records and tells an empty field (null) from a quoted empty string.
 
 from __future__ import annotations
 
+import csv
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Options shared by the CSV writer and reader so that texts round-trip.
@@ -60,21 +61,34 @@ def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV scan with inferred column types (schema inference reads the data once)."""
-    return spark.read.options(**_CSV_READ).option("inferSchema", "true").csv(path)
+def is_missing(error: Exception) -> bool:
+    """Whether a read failed because nothing has been written to the path yet."""
+    return "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error)
 
 
-def _header(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> list[str]:
-    """Column names in the first file's header; empty when there is no file with one."""
-    # A header never spans lines, so the line-based reader reads just the
-    # first line of one file.
-    header_only = {k: v for k, v in _CSV_READ.items() if k != "multiLine"}
-    return [c for c in spark.read.options(**header_only).csv(path).columns if c not in set(partition_cols)]
+def read_csv_text(spark: SparkSession, path: str | list[str], base: str | None = None) -> DataFrame:
+    """Headered CSV scan without declared types: every column is text."""
+    return _csv_reader(spark, base).option("inferSchema", "false").csv(path)
 
 
-def read_csv_present(spark: SparkSession, path: str, schema: StructType | str,
-                     partition_cols: Sequence[str] = ()) -> DataFrame:
+def _csv_reader(spark: SparkSession, base: str | None):
+    reader = spark.read.options(**_CSV_READ)
+    return reader.option("basePath", base) if base else reader
+
+
+def csv_headers(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """The different headers of all files, as lists of column names.
+
+    One distributed scan takes each file's first line; a header never spans lines.
+    """
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).select("header").distinct()
+    return sorted(next(csv.reader([r.header])) for r in first.collect())
+
+
+def read_csv_present(spark: SparkSession, path: str | list[str], schema: StructType | str,
+                     partition_cols: Sequence[str] = (), base: str | None = None) -> DataFrame:
     """Headered CSV scan of the columns that are there, for checks of what was landed.
 
     Columns keep their declared type; undeclared ones are read as text, and declared
@@ -83,29 +97,25 @@ def read_csv_present(spark: SparkSession, path: str, schema: StructType | str,
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     types = {f.name: f.dataType for f in schema.fields}
-    found = StructType([StructField(c, types.get(c, StringType()))
-                        for c in [*_header(spark, path, partition_cols), *partition_cols]])
-    return spark.read.options(**_CSV_READ).option("enforceSchema", "false").schema(found).csv(path)
+    header = next(iter(csv_headers(spark, path)), [])
+    found = StructType([StructField(c, types.get(c, StringType())) for c in [*header, *partition_cols]])
+    return _csv_reader(spark, base).option("enforceSchema", "false").schema(found).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
-                   partition_cols: Sequence[str] = ()) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str,
+                   partition_cols: Sequence[str] = (), base: str | None = None) -> DataFrame:
     """Headered CSV scan with a declared schema.
 
-    The header must name the declared columns in order, case included; a
-    mismatch raises instead of silently binding columns by position.  The CSV
-    reader checks every file's header while scanning, and the case-exact
-    spelling is checked up front on the first file.
+    Every file's header must name the declared columns in order, case included; a
+    mismatch raises instead of silently binding columns by position.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    df = (spark.read.options(**_CSV_READ).option("enforceSchema", "false")
-          .schema(schema).csv(path))
     expected = [f.name for f in schema.fields if f.name not in set(partition_cols)]
-    found = _header(spark, path, partition_cols)
-    if found and found != expected:
-        raise ValueError(f"CSV header {found} does not match declared columns {expected}")
-    return df
+    for found in csv_headers(spark, path):
+        if found != expected:
+            raise ValueError(f"CSV header {found} does not match declared columns {expected}")
+    return _csv_reader(spark, base).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def write_if_not_empty(df: DataFrame, sink) -> bool:
@@ -120,16 +130,17 @@ def write_if_not_empty(df: DataFrame, sink) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None,
-                  partition_by: Sequence[str] = ()) -> None:
+                  partition_by: Sequence[str] = (), replace_all: bool = False) -> None:
     """Parquet sink replacing ``path`` (or, with ``partition_by``, the partitions
-    written).  ``files`` compacts to that many files per partition; it narrows
+    written, unless ``replace_all``).  ``files`` compacts to that many files per partition; it narrows
     the final stage to that many writer tasks, so leave it unset for large data.
     """
     if files:
         df = df.coalesce(files)
     writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        mode = "static" if replace_all else "dynamic"
+        writer = writer.option("partitionOverwriteMode", mode).partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -150,6 +161,8 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def read_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the current version of a published table."""
-    return spark.read.format(fmt).load(path)
+def read_gold(spark: SparkSession, path: str, fmt: str = "parquet",
+              schema: StructType | None = None) -> DataFrame:
+    """Scan the current version of a published table; ``schema`` lets a table without rows be read."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema and fmt == "parquet" else reader).load(path)
