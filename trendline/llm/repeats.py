@@ -27,6 +27,8 @@ MATCH = 50
 KEY = 32
 # Strings that start in one segment, bytes of text cut up at once, and bytes of text a part and a bucket.
 STARTS, SLICE_BYTES, PART_BYTES, BUCKET_BYTES = 64, 1 << 16, 8 << 20, 32 << 20
+# Bytes of segments that are indexed at once; only segments of the same key can share a match.
+INDEX_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 FIELDS = {"key": np.int64, "mark": np.int64, "doc": np.int64, "start": np.int64, "length": np.int32}
 
@@ -191,6 +193,15 @@ def repeated_ranges(rows: dict[str, np.ndarray], text: np.ndarray) -> Iterator[t
         yield row, start, start + MATCH
 
 
+def _key_slices(key: np.ndarray, length: np.ndarray) -> Iterator[np.ndarray]:
+    """Row numbers in slices of whole keys, each of about ``INDEX_BYTES`` unless one key has more."""
+    order = np.argsort(key, kind="stable")
+    begins = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])[:len(key)])
+    before = (np.cumsum(length[order], dtype=np.int64) - length[order])[begins]
+    new = np.flatnonzero(np.diff(before // INDEX_BYTES, prepend=-1))
+    yield from np.split(order, begins[new][1:]) if len(order) else ()
+
+
 def _merged(row: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join overlapping and touching ranges of the same row."""
     order = np.lexsort((begin, row))
@@ -349,7 +360,13 @@ def find_repeats(cut: DataFrame) -> DataFrame:
             source = np.repeat(np.arange(len(parts)), [len(x) for x in lists["doc"]])
             rows = {name: np.concatenate(x) for name, x in lists.items()}
             text = np.concatenate([_unpacked(p["text"], np.uint8) for p in parts])
-            row, begin, end = _merged(*(np.concatenate(x) for x in zip(*repeated_ranges(rows, text))))
+            offset, found = np.cumsum(rows["length"], dtype=np.int64) - rows["length"], []
+            for chosen in _key_slices(rows["key"], rows["length"]):
+                some = {name: values[chosen] for name, values in rows.items()}
+                own = gather(text, offset[chosen], some["length"])
+                for row, begin, end in repeated_ranges(some, own):
+                    found.append(_merged(chosen[row], begin, end))
+            row, begin, end = _merged(*(np.concatenate(x) for x in zip(*found))) if found else (np.zeros(0, np.int64),) * 3
             edges = np.searchsorted(source[row], np.arange(len(parts) + 1))
             yield _batch([(p["part"], _packed(np.concatenate(
                 [np.stack([begin[a:b], end[a:b]]), _unpacked(p["late"], np.int64).reshape(2, -1)], axis=1)))

@@ -142,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     rows = map_batches(sample, run, "fired array<int>, label int").collect()  # at most the sample's bound
     truth = np.array([r["label"] for r in rows], float)
-    if truth.min(initial=1) == truth.max(initial=0):
+    if len(np.unique(truth)) < 2:
         return {w.encode(): 4.0 for w in LEXICON}, -2.0
     votes = np.zeros((len(rows), len(voters)))
     for i, r in enumerate(rows):
