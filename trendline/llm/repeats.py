@@ -80,17 +80,34 @@ def segments(text: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
             "length": (np.minimum(np.repeat(runs, pieces) - within, STARTS) + MATCH - 1).astype(np.int32)}
 
 
+def _blocks(length: np.ndarray, size: int = 1 << 19) -> Iterator[slice]:
+    """Neighbouring rows of about ``size`` bytes, so that eight-byte temporaries stay small."""
+    block = np.cumsum(length, dtype=np.int64) // size
+    edges = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(length) else []
+    yield from map(slice, edges, edges[1:])
+
+
 def fingerprints(text: np.ndarray, length: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of the strings that stand one after the other in ``text``."""
-    within = np.arange(len(text)) - np.repeat(np.cumsum(length, dtype=np.int64) - length, length)
-    terms = (text.astype(np.uint64) + np.uint64(1)) * powers(BASE, int(length.max(initial=0)))[within]
-    return mixed(np.add.reduceat(terms, np.cumsum(length, dtype=np.int64) - length)) if len(length) else terms
+    factors, ends = powers(BASE, int(length.max(initial=0))), np.cumsum(length, dtype=np.int64)
+    out = np.zeros(len(length), np.uint64)
+    for rows in _blocks(length):
+        begins = ends[rows] - length[rows]
+        within = np.arange(begins[0], ends[rows][-1]) - np.repeat(begins, length[rows])
+        terms = (text[begins[0]:ends[rows][-1]].astype(np.uint64) + np.uint64(1)) * factors[within]
+        out[rows] = np.add.reduceat(terms, begins - begins[0])
+    return mixed(out)
 
 
 def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The bytes of all ranges, one after the other."""
-    begin = np.cumsum(length, dtype=np.int64) - length
-    return data[np.repeat(start - begin, length) + np.arange(int(length.sum()))]
+    """The values of all ranges, one after the other."""
+    out, at = np.empty(int(length.sum()), data.dtype), 0
+    for rows in _blocks(length):
+        begin = np.cumsum(length[rows], dtype=np.int64) - length[rows]
+        found = data[np.repeat(start[rows] - begin, length[rows]) + np.arange(int(length[rows].sum()))]
+        out[at:at + len(found)] = found
+        at += len(found)
+    return out
 
 
 def first_holders(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
