@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from trendline.operators.regions import regions_above
 from trendline.plans import search_log
 from tests.oracle import assert_same
 
@@ -26,7 +27,13 @@ def _tables(spark, folder, more=()):
         (4, _ts(10, 6), KW, "today 1-m", "US", 12, "", "en-US", 0, "ok"),
         (5, _ts(9, 6), ["SEO"], "today 3-m", "", 0, "images", "en-US", 360, "ok"),
         (6, _ts(10, 7), KW, "today 3-m", "US", 0, "", "en-US", 360, "ok"),
+        (8, _ts(10, 7), KW, "today 3-m", "AMER", 0, "", "en-US", 360, "ok"),
     ] + list(more)
+    # A made-up hierarchy of four levels, whose codes do not tell what contains what.
+    spark.createDataFrame([("", "Worldwide", None), ("AMER", "Americas", None), ("US", "United States", "AMER"),
+                           ("US-CA", "California", "US"), ("US-NY", "New York", "US"), ("SFO", "San Francisco", "US-CA"),
+                           ("DE", "Germany", None)], "geo string, name string, parent_geo string") \
+        .write.parquet(os.path.join(folder, "geo_areas.parquet"))
     spark.createDataFrame(requests, "fetch_id long, requested_at timestamp, keywords array<string>, "
                           "timeframe string, geo string, category_id int, search_type string, "
                           "host_language string, tz_offset_min int, status string") \
@@ -50,6 +57,7 @@ def _tables(spark, folder, more=()):
     add(6, 7, 10, "SEO", geo=None); add(6, 7, 10, None, geo=None); add(6, 7, 11, "seo tools", geo=None)
     add(7, 8, 10, "SEO", geo="US-NY", cat=12); add(7, 8, 10, "seo tools", geo="US-NY", cat=7)
     add(8, 10, 5, "SEO"); add(8, 10, 6, "email marketing")                          # request day
+    add(10, 9, 10, "SEO", geo="SFO"); add(10, 9, 11, "seo audit", geo="SFO")         # three levels down
     add(9, 11, 10, "SEO"); add(9, 11, 10, "seo tools")                              # after the window
     spark.createDataFrame(rows, "event_id long, session_id long, ts timestamp, received_at timestamp, "
                           "term string, geo string, category_id int, search_type string") \
@@ -71,6 +79,16 @@ def test_interest_per_request_matches_enumeration(spark, scratch):
     assert days[4] == 30 * 2
 
 
+def test_a_region_is_found_from_everything_above_it(spark):
+    areas = spark.createDataFrame([("SFO", "US-CA"), ("US-CA", "US"), ("US", "AMER"), ("", None), ("A", "B"), ("B", "A")],
+                                  "geo string, parent_geo string")
+    above = {}
+    for r in regions_above(areas).collect():
+        above.setdefault(r.geo, set()).add(r.region)
+    assert above == {"SFO": {"SFO", "US-CA", "US", "AMER"}, "US-CA": {"US-CA", "US", "AMER"}, "US": {"US", "AMER"},
+                     "": {""}, "A": {"A", "B"}, "B": {"A", "B"}}
+
+
 @pytest.mark.parametrize("timeframe,offset", [("now 7-d", 360), ("today 3-m", 900)])
 def test_unsupported_requests_are_named_and_not_dropped(spark, scratch, timeframe, offset):
     _tables(spark, scratch, [(7, _ts(10, 6), KW, timeframe, "", 0, "", "en-US", offset, "ok")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendline.functions.columns import col_of
@@ -86,3 +86,26 @@ def build_silver(raw: DataFrame, keywords: Sequence[str] | KeywordSet | None = N
         row_total(cols).cast("int").alias("total_interest"),
         load_time(at).alias("loaded_at"),
     )
+
+
+def find_faults(series: DataFrame, requests: DataFrame, cols: Sequence[str], date: str = "date") -> DataFrame:
+    """Delivered series rows, equal ones once, with ``reasons`` why each is unfit for analysis.
+
+    Reasons, in order of name: ``bad_date`` (the text does not parse), ``missing_score``,
+    ``repeated_date`` (the request has another row of that day), ``score_out_of_range`` (not 0 to
+    100) and ``unknown_request``.  A fit row has an empty list.
+    """
+    rows = series.dropDuplicates().withColumn("_day", parse_date_text(col_of(date)))
+    same_day = F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "_day"))
+    known = requests.select(F.col("fetch_id").alias("_known")).distinct()
+    rows = rows.withColumn("_same_day", same_day).join(known, F.col("fetch_id") == F.col("_known"), "left")
+    scores = [col_of(c) for c in cols]
+    reasons = {
+        "bad_date": F.col("_day").isNull(),
+        "missing_score": F.greatest(*[s.isNull() for s in scores]),
+        "repeated_date": F.col("_day").isNotNull() & (F.col("_same_day") > 1),
+        "score_out_of_range": F.greatest(*[F.coalesce(~s.between(0, 100), F.lit(False)) for s in scores]),
+        "unknown_request": F.col("_known").isNull(),
+    }
+    found = F.array_compact(F.array(*[F.when(test, name) for name, test in reasons.items()]))
+    return rows.select(*[col_of(c) for c in series.columns], found.alias("reasons"))

@@ -219,20 +219,29 @@ def publish_gold(spark: SparkSession, paths: LayerPaths, fmt: str = "parquet") -
 STAGES = ("raw_trends", "raw_related", "silver", "gold")
 
 
-def daily_refresh(trend_rows: DataFrame, related_rows: DataFrame | None, requests: DataFrame | None,
-                  paths: LayerPaths, keywords: Sequence[str] | KeywordSet | None = None,
-                  fmt: str = "parquet", at: _dt.datetime | None = None) -> DataFrame:
+def refresh_layers(trend_rows: DataFrame, related_rows: DataFrame | None, requests: DataFrame | None,
+                   paths: LayerPaths, keywords: Sequence[str] | KeywordSet | None = None,
+                   fmt: str = "parquet", at: _dt.datetime | None = None) -> DataFrame:
     """Land raw data, build silver and publish gold, in order.
 
-    A failing stage raises and stops the run, leaving later layers as they
-    were.  Returns ``(stage, row_count)`` for every stage.  Without related lists
-    (``None``) the earlier ones stay and their stage counts 0 rows.
+    A failing stage raises and stops the run, leaving later layers as they were.  Returns
+    ``(stage, row_count, replaced)`` for every layer: the rows it holds after the run, and
+    whether the run wrote it.  Without related lists (``None``) the earlier ones stay.
     """
     spark = trend_rows.sparkSession
-    counts = []
     trends, related = land_raw(trend_rows, related_rows, requests, paths, keywords)
-    counts.append(("raw_trends", trends.rows))
-    counts.append(("raw_related", related.rows if related else 0))
-    counts.append(("silver", write_silver(spark, paths, keywords, at=at).rows))
-    counts.append(("gold", publish_gold(spark, paths, fmt).rows))
-    return spark.createDataFrame(counts, "stage string, row_count bigint")
+    if related is None:
+        log.warning("the related lists are missing; the earlier ones stay")
+    silver = write_silver(spark, paths, keywords, at=at)
+    gold = publish_gold(spark, paths, fmt)
+    return spark.createDataFrame([
+        ("raw_trends", raw_trends_landings(spark, paths.raw_trends, keywords).row_count(), trends.rows > 0),
+        ("raw_related", raw_related_landings(spark, paths.raw_related).row_count(), bool(related and related.rows)),
+        ("silver", silver.rows, True), ("gold", gold.rows, True)], "stage string, row_count bigint, replaced boolean")
+
+
+def daily_refresh(trend_rows: DataFrame, related_rows: DataFrame | None, requests: DataFrame | None,
+                  paths: LayerPaths, keywords: Sequence[str] | KeywordSet | None = None,
+                  fmt: str = "parquet", at: _dt.datetime | None = None) -> DataFrame:
+    """Run :func:`refresh_layers` and return ``(stage, row_count)``."""
+    return refresh_layers(trend_rows, related_rows, requests, paths, keywords, fmt, at).drop("replaced")

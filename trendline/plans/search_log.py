@@ -215,17 +215,23 @@ def interest_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request's daily series rebuilt from the search log (long form)."""
     from trendline.operators.request_scope import interest_per_request as rebuild
 
-    return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"))
+    return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"),
+                   read_table(spark, tables_dir, "geo_areas"))
 
 
 def related_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Related-query scores of every logged request, rebuilt from its sessions."""
     from trendline.operators.related import related_per_request as rebuild
 
-    return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"))
+    return rebuild(_events(spark, tables_dir), read_table(spark, tables_dir, "fetch_requests"),
+                   read_table(spark, tables_dir, "geo_areas"))
 
 
-REQUEST_WINDOWS_CTE = """req AS (
+REQUEST_WINDOWS_CTE = """above AS (
+    SELECT geo, geo AS region FROM geo_areas
+    UNION
+    SELECT a.geo, g.parent_geo FROM above a JOIN geo_areas g ON g.geo = a.region WHERE g.parent_geo IS NOT NULL),
+req AS (
     SELECT fetch_id, geo, category_id, tz_offset_min, keywords,
            CASE search_type WHEN '' THEN 'web' WHEN 'youtube' THEN 'video'
                             WHEN 'froogle' THEN 'shopping' ELSE search_type END AS type_key,
@@ -234,14 +240,14 @@ REQUEST_WINDOWS_CTE = """req AS (
     FROM fetch_requests
     WHERE regexp_matches(timeframe, '^today ([0-9]+)-m$') AND tz_offset_min BETWEEN -840 AND 840)"""
 
-SEARCH_IN_REQUEST = """(r.geo = '' OR e.geo = r.geo OR starts_with(e.geo, r.geo || '-'))
+SEARCH_IN_REQUEST = """(r.geo = '' OR e.geo = r.geo OR (e.geo, r.geo) IN (SELECT (geo, region) FROM above))
          AND (r.category_id = 0 OR e.category_id = r.category_id)
          AND e.search_type = r.type_key
          AND CAST((e.ts AT TIME ZONE 'UTC') - to_minutes(r.tz_offset_min) AS DATE)
              BETWEEN r.end_day - (r.days - 1) AND r.end_day"""
 
 INTEREST_PER_REQUEST_SQL = f"""
-WITH {REQUEST_WINDOWS_CTE},
+WITH RECURSIVE {REQUEST_WINDOWS_CTE},
 rk AS (SELECT fetch_id, generate_subscripts(keywords, 1) AS position, unnest(keywords) AS keyword,
               end_day, days FROM req),
 f AS (
@@ -267,7 +273,7 @@ FROM pk WHERE peak > 0
 """
 
 RELATED_PER_REQUEST_SQL = f"""
-WITH {REQUEST_WINDOWS_CTE},
+WITH RECURSIVE {REQUEST_WINDOWS_CTE},
 p AS (SELECT DISTINCT r.fetch_id, e.session_id, e.term
       FROM req r JOIN search_events e ON {SEARCH_IN_REQUEST}
       WHERE e.term IS NOT NULL),

@@ -36,6 +36,10 @@ class Landings:
         return self._runs().groupBy(self.key).agg(
             F.max(F.struct("landing", "row_count")).alias("last")).select(self.key, "last.*")
 
+    def row_count(self) -> int:
+        """Number of rows that count, from the index alone."""
+        return self.current().agg(F.sum("row_count")).first()[0] or 0
+
     def add(self, rows: DataFrame) -> int:
         """Land the rows of a run and return their number; without rows nothing is written."""
         counts = rows.groupBy(self.key).agg(F.count(F.lit(1)).alias("row_count"))
