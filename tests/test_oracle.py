@@ -2,10 +2,10 @@
 
 import pytest
 
-from trendline.plans import dashboard, refresh, regions, requests, search_log
+from trendline.plans import dashboard, refresh, regions, requests, search_log, searches
 from tests.oracle import assert_same
 
-MODULES = (dashboard, regions, requests, refresh, search_log)
+MODULES = (dashboard, regions, requests, refresh, search_log, searches)
 PAIRS = [
     (m.__name__.rsplit(".", 1)[-1], name[: -len("_SQL")].lower())
     for m in MODULES for name in dir(m) if name.endswith("_SQL") and isinstance(getattr(m, name), str)

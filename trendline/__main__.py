@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from trendline.plans import dashboard, refresh, regions, requests, search_log
+from trendline.plans import dashboard, history, refresh, regions, requests, search_log, searches
 from trendline.session import build_session
 
-MODULES = (dashboard, regions, requests, refresh, search_log)
+MODULES = (dashboard, regions, requests, refresh, search_log, searches, history)
 
 
 def available() -> dict:
