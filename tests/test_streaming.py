@@ -67,6 +67,22 @@ def test_interest_counts_stream_restart(spark, scratch):
     assert got == want
 
 
+def test_late_earlier_copy_moves_a_search(spark, scratch):
+    # Invented searches: event 1 turns out to be 40 days older, event 2 is also found under another keyword.
+    old = dt.datetime(2024, 11, 25, 12, tzinfo=UTC)
+    deliveries = [[(1, 10, _t(4), _t(4), "SEO", "US", 0, "web"), (2, 10, _t(4), _t(4), "SEO", "US", 0, "web")],
+                  [(1, 10, old, _t(5), "SEO", "US", 0, "web"), (2, 10, _t(5), _t(5), "SEO", "US", 0, "web"),
+                   (2, 10, _t(5), _t(5), "email marketing", "US", 0, "web")],
+                  [(2, 10, _t(3), _t(6), "SEO", "US", 0, "web")]]
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{landing}/d{i}")
+        jobs.start_interest_counts_stream(jobs.log_stream(spark, f"{landing}/d*"), KWS, out, ckpt,
+                                          available_now=True).awaitTermination()
+    got = {(r.date, r.keyword): r.searches for r in jobs.interest_counts_table(spark, out).collect()}
+    assert got == {(old.date(), "SEO"): 1, (_t(3).date(), "SEO"): 1, (_t(5).date(), "email marketing"): 1}
+
+
 def test_related_counts_stream_restart(spark, scratch):
     start = lambda s, o, c: jobs.start_related_counts_stream(s, KWS, o, c, available_now=True)
     _run(spark, scratch, start, 2)

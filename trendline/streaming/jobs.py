@@ -3,26 +3,32 @@
 * ``start_dedupe_stream``: the log with each search once, first delivery kept,
   however late a copy arrives.
 * ``start_interest_counts_stream``: searches per UTC day and keyword, each search
-  once, with late arrivals up to a lateness bound still counted.
+  once, on the day of its earliest copy, however late that arrives.
 * ``start_related_counts_stream``: sessions holding both a keyword and another
   term, kept current as searches (late ones included) join their sessions.
 
+What must be known of earlier searches lies in Spark's keyed state, so a batch costs as
+much as it brings, whatever came before.
+
 Each ``start_*`` returns the running ``StreamingQuery``; ``*_table`` reads the
 current result from the job's output folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from trendline.functions.dates import utc_date
 from trendline.keywords import KeywordSet
-from trendline.operators.dedupe import dedupe_search_events
+from trendline.operators.dedupe import FIRST_DELIVERY_ORDER
 from trendline.streaming.batch_log import BatchLog
 
 EVENT_SCHEMA = ("event_id bigint, session_id bigint, ts timestamp, received_at timestamp, "
@@ -63,13 +69,16 @@ def start_dedupe_stream(events: DataFrame, out: str, checkpoint: str,
     """
     spark = events.sparkSession
     table = dedupe_log(spark, out)
+    order = [*FIRST_DELIVERY_ORDER, *(c for c in events.columns if c not in (*FIRST_DELIVERY_ORDER, "event_id"))]
+    # All rows of a batch have the same current time, so an id is new if it has only one.
+    firsts = (events.withColumn("_batch", F.current_timestamp()).groupBy("event_id")
+              .agg(F.min(F.struct(*order)).alias("first"), F.min("_batch").alias("since"), F.max("_batch").alias("latest"))
+              .where(F.col("since") == F.col("latest")).select("event_id", "first.*"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedupe_search_events(batch)
-        seen = table.read(before=batch_id).select("event_id")
-        table.write(firsts.join(seen, "event_id", "left_anti"), batch_id)
+        table.write(batch, batch_id)
 
-    return _start(events, process, checkpoint, available_now, name=None)
+    return _start(firsts, process, checkpoint, available_now, output_mode="update")
 
 
 def dedupe_table(spark: SparkSession, out: str) -> DataFrame:
@@ -78,85 +87,92 @@ def dedupe_table(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- interest counts
 
-COUNTS_SCHEMA = "date date, keyword string, searches long"
+CHANGES_SCHEMA = "date date, keyword string, change long"
+
+
+def _move_search():
+    """How a search is counted on the day of its earliest copy, and an earlier count taken back."""
+
+    # A function within a function travels to executors that do not have this library.
+    def run(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        _, keyword = key
+        day = min(int(batch["day"].min()) for batch in batches)
+        known = state.get[0] if state.exists else None
+        if known is None or day < known:
+            state.update((day,))
+            changes = [(day, keyword, 1)] if known is None else [(day, keyword, 1), (known, keyword, -1)]
+            yield pd.DataFrame(changes, columns=["day", "keyword", "change"])
+
+    return run
 
 
 def start_interest_counts_stream(events: DataFrame, keywords: Sequence[str] | KeywordSet,
-                                 out: str, checkpoint: str, lateness: str = "10 days",
-                                 available_now: bool = False) -> StreamingQuery:
+                                 out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep searches per UTC day and keyword current in the table at ``out``.
 
-    Searches are deduplicated on ``event_id`` while their day is open; the
-    watermark on ``ts`` keeps a day open for ``lateness`` and then drops its
-    state, so state stays bounded.  Each micro-batch writes the new totals of
-    the days it touched; the table reads the latest total per cell.
+    Copies of a search (same ``event_id`` and keyword) count once, on the day of the earliest
+    ``ts`` among them; a late copy with an earlier one moves the search.  Each micro-batch writes
+    by how much it changes the days it touches; the table adds the changes up.
     """
-    kws = KeywordSet.of(keywords)
-    spark = events.sparkSession
-    table = BatchLog(spark, out, COUNTS_SCHEMA)
-    counts = (events.where(F.col("term").isin(list(kws.keywords)))
-              .withWatermark("ts", lateness)
-              .dropDuplicates(["event_id", "ts"])
-              .groupBy(F.window("ts", "1 day"), F.col("term").alias("keyword"))
-              .agg(F.count(F.lit(1)).alias("searches"))
-              .select(utc_date(F.col("window.start")).alias("date"), "keyword", "searches"))
+    table = BatchLog(events.sparkSession, out, CHANGES_SCHEMA)
+    changes = (events.where(F.col("term").isin(list(KeywordSet.of(keywords).keywords)) & F.col("ts").isNotNull())
+               .select("event_id", F.col("term").alias("keyword"), F.unix_date(utc_date("ts")).alias("day"))
+               .groupBy("event_id", "keyword")
+               .applyInPandasWithState(_move_search(), "day int, keyword string, change long", "day int", "update",
+                                       GroupStateTimeout.NoTimeout))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        table.write(batch.groupBy(F.date_from_unix_date("day").alias("date"), "keyword")
+                    .agg(F.sum("change").alias("change")), batch_id)
 
-    return _start(counts, process, checkpoint, available_now, output_mode="update")
+    return _start(changes, process, checkpoint, available_now, output_mode="update")
 
 
 def interest_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    """Current searches per day and keyword: the latest total written for each cell."""
-    return (BatchLog(spark, out, COUNTS_SCHEMA).read()
-            .groupBy("date", "keyword")
-            .agg(F.max_by("searches", "batch_id").alias("searches")))
+    """Current searches per day and keyword; days that lost all their searches have no row."""
+    return (BatchLog(spark, out, CHANGES_SCHEMA).read().groupBy("date", "keyword")
+            .agg(F.sum("change").alias("searches")).where(F.col("searches") > 0))
 
 
 # ---------------------------------------------------------------- related counts
 
-PAIRS_SCHEMA = "session_id bigint, term string"
 INCREMENTS_SCHEMA = "source_keyword string, query string, sessions long"
 
 
+def _pair_terms(keywords: frozenset[str]):
+    """What new terms of a session add to the pairs of a keyword and another term."""
+
+    def run(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = set(state.get[0]) if state.exists else set()
+        new = {term for batch in batches for term in batch["term"]} - known
+        if new:
+            state.update((sorted(known | new),))
+            pairs = [(k, q) for k in new & keywords for q in known | new if q != k]
+            pairs += [(k, q) for k in known & keywords for q in new]
+            yield pd.DataFrame(pairs, columns=["source_keyword", "query"])
+
+    return run
+
+
 def start_related_counts_stream(events: DataFrame, keywords: Sequence[str] | KeywordSet,
                                 out: str, checkpoint: str,
                                 available_now: bool = False) -> StreamingQuery:
     """Keep session co-occurrence counts of keywords and other terms current.
 
-    Each micro-batch finds the ``(session, term)`` pairs it adds, pairs them
-    with the session's earlier and new pairs (a late search joins its session
-    whenever it arrives), and writes the count increments per
-    ``(source_keyword, query)``.  The table sums the increments.
+    Each session remembers its terms.  A late search joins its session whenever it arrives, and
+    each micro-batch writes by how much it raises the count of each ``(source_keyword, query)``.
+    The table sums the increments.
     """
-    kws = KeywordSet.of(keywords)
-    spark = events.sparkSession
-    pairs_log = BatchLog(spark, f"{out}/pairs", PAIRS_SCHEMA)
-    increments = BatchLog(spark, f"{out}/increments", INCREMENTS_SCHEMA)
-    kw_list = list(kws.keywords)
+    increments = BatchLog(events.sparkSession, f"{out}/increments", INCREMENTS_SCHEMA)
+    formed = (events.where(F.col("term").isNotNull()).select("session_id", "term").groupBy("session_id")
+              .applyInPandasWithState(_pair_terms(frozenset(KeywordSet.of(keywords).keywords)),
+                                      "source_keyword string, query string", "terms array<string>", "update",
+                                      GroupStateTimeout.NoTimeout))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.where(F.col("term").isNotNull()).select("session_id", "term").distinct())
-        old = pairs_log.read(before=batch_id).select("session_id", "term")
-        new = fresh.join(old, ["session_id", "term"], "left_anti")
-        new = new.persist()
-        old_touched = old.join(new.select("session_id").distinct(), "session_id", "left_semi")
-        # New keyword pairs meet every pair of their session (old or new); old
-        # keyword pairs meet only the new pairs.  Each (session, k, q) is formed once.
-        new_kw = new.where(F.col("term").isin(kw_list)).withColumnRenamed("term", "source_keyword")
-        old_kw = old_touched.where(F.col("term").isin(kw_list)).withColumnRenamed("term", "source_keyword")
-        all_pairs = old_touched.unionByName(new)
-        formed = (new_kw.join(all_pairs, "session_id")
-                  .unionByName(old_kw.join(new, "session_id"))
-                  .where(F.col("term") != F.col("source_keyword")))
-        delta = (formed.groupBy("source_keyword", F.col("term").alias("query"))
-                 .agg(F.count(F.lit(1)).alias("sessions")))
-        increments.write(delta, batch_id)
-        pairs_log.write(new, batch_id)
-        new.unpersist()
-
-    return _start(events, process, checkpoint, available_now)
+        increments.write(batch.groupBy("source_keyword", "query").agg(F.count(F.lit(1)).alias("sessions")), batch_id)
+
+    return _start(formed, process, checkpoint, available_now, output_mode="update")
 
 
 def related_counts_table(spark: SparkSession, out: str) -> DataFrame:
