@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendline.operators.regions import regions_above
+from trendline.operators.request_scope import day_blocks, window_blocks
 from trendline.plans import search_log
 from tests.oracle import assert_same
 
@@ -89,6 +91,17 @@ def test_a_region_is_found_from_everything_above_it(spark):
                      "": {""}, "A": {"A", "B"}, "B": {"A", "B"}}
 
 
+def test_blocks_make_up_a_window(spark):
+    spans = [(a, a + n) for a in (-70, -1, 0, 1, 63, 20_000) for n in (0, 1, 2, 29, 63, 64, 89, 300)]
+    days = spark.createDataFrame(spans, "a int, b int").select(
+        "a", "b", window_blocks(F.date_from_unix_date("a"), F.date_from_unix_date("b")).alias("blocks"))
+    for r in days.collect():
+        covered = [d for x in r.blocks for d in range(x.block * x.size, (x.block + 1) * x.size)]
+        assert sorted(covered) == list(range(r.a, r.b + 1)) and len(r.blocks) <= 28 + (r.b - r.a) // 64
+    one = spark.range(1).select(day_blocks(F.date_from_unix_date(F.lit(-3))).alias("blocks")).first().blocks
+    assert all(x.block * x.size <= -3 < (x.block + 1) * x.size for x in one)
+
+
 @pytest.mark.parametrize("timeframe,offset", [("now 7-d", 360), ("today 3-m", 900)])
 def test_unsupported_requests_are_named_and_not_dropped(spark, scratch, timeframe, offset):
     _tables(spark, scratch, [(7, _ts(10, 6), KW, timeframe, "", 0, "", "en-US", offset, "ok")])
