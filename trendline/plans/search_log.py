@@ -75,7 +75,7 @@ def interest_over_time_by_geo(spark: SparkSession, tables_dir: str, start=SERIES
                                 scope=["geo"])
 
 
-def _series_to_wide(series: DataFrame, kws: KeywordSet) -> DataFrame:
+def series_to_wide(series: DataFrame, kws: KeywordSet) -> DataFrame:
     """The service-shaped series as raw trends: no partial flag, ``week``, underscores."""
     return normalize_names(name_time_column(drop_optional(series, ["isPartial"]), "date", "week"), kws)
 
@@ -85,7 +85,7 @@ def events_keyword_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     through the cleaned daily series."""
     kws = tracked_keywords(spark, tables_dir)
     series = I.interest_over_time(_events(spark, tables_dir), kws, SERIES_START, SERIES_END)
-    silver = build_silver(_series_to_wide(series, kws), kws, keys=())
+    silver = build_silver(series_to_wide(series, kws), kws, keys=())
     return keyword_summary(silver, kws.columns, keep_empty=False)
 
 
@@ -99,7 +99,7 @@ def interest_long_from_events(spark: SparkSession, tables_dir: str) -> DataFrame
 def events_silver_by_geo(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Silver rows of every region's log-derived series, stored partitioned by region."""
     kws = tracked_keywords(spark, tables_dir)
-    silver = build_silver(_series_to_wide(interest_over_time_by_geo(spark, tables_dir), kws),
+    silver = build_silver(series_to_wide(interest_over_time_by_geo(spark, tables_dir), kws),
                           kws, keys=("geo",))
     out = out or new_workspace(spark, "events_silver_by_geo")
     keyed = silver.withColumn("region", F.concat(F.lit("g_"), F.col("geo")))

@@ -1,4 +1,4 @@
-"""How people search: spellings, rising companions, next searches, regions and surges.
+"""How people search: spellings, companions, next searches, regions, surges and a forecast.
 
 All are computed from the raw search log (``search_events``).
 """
@@ -11,13 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.operators import behaviour as B
+from trendline.operators.cleaning import build_silver
+from trendline.operators.forecast import forecast_sessions
+from trendline.operators.quality import REFRESH_RULES, quality_report
+from trendline.plans import search_log
 from trendline.plans.common import tracked_keywords
+from trendline.session import new_workspace
+from trendline.sources.files import write_if_not_empty, write_parquet
 from trendline.sources.tables import read_table
 
 LOG_START, LOG_END = _dt.date(2025, 1, 1), _dt.date(2026, 6, 30)
 # First and last day of the two periods that rising queries compare.
 NOW = _dt.date(2026, 4, 2), _dt.date(2026, 6, 30)
 BEFORE = _dt.date(2026, 1, 2), _dt.date(2026, 4, 1)
+# Last day that the forecast may know.
+FORECAST_CUTOFF = _dt.date(2026, 5, 31)
+REFRESHED_SCHEMA = ("geo string, raw_trends bigint, raw_related bigint, silver bigint, gold bigint, "
+                    "failed_checks array<string>")
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +60,39 @@ def interest_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.interest_surges(_log(spark, tables_dir), tracked_keywords(spark, tables_dir), LOG_START, LOG_END)
 
 
+def keyword_forecast(spark: SparkSession, tables_dir: str, cutoff: _dt.date = FORECAST_CUTOFF) -> DataFrame:
+    """Sessions expected to search each keyword on each of the 30 days after the cutoff."""
+    return forecast_sessions(_log(spark, tables_dir), tracked_keywords(spark, tables_dir), cutoff)
+
+
+def refresh_from_search_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Refresh all layers of every region from the log alone; report their rows and failed checks.
+
+    Without any search for a keyword there is nothing to report, and the earlier layers stay.
+    """
+    kws = tracked_keywords(spark, tables_dir)
+    out = out or new_workspace(spark, "refresh_from_search_log")
+    series = search_log.series_to_wide(search_log.interest_over_time_by_geo(spark, tables_dir), kws)
+    steps = {"raw_trends": lambda: series, "raw_related": lambda: search_log.related_queries_by_geo(spark, tables_dir),
+             "silver": lambda: build_silver(layers["raw_trends"], kws, keys=("geo",)), "gold": lambda: layers["silver"]}
+    layers = {}
+    for name, rows in steps.items():  # each reads what was stored before it; an error ends the run
+        rows = rows()
+        if not write_if_not_empty(rows, lambda found: write_parquet(found, f"{out}/{name}")):
+            if name == "raw_trends":
+                return spark.createDataFrame([], REFRESHED_SCHEMA)
+            write_parquet(rows, f"{out}/{name}")
+        layers[name] = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+    regions = layers["raw_trends"].select("geo").distinct()
+    report = quality_report({"raw": layers["raw_trends"], "silver": layers["silver"], "gold": layers["gold"]},
+                            REFRESH_RULES, by=["geo"], domain=regions)
+    result = report.groupBy("geo").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name")))).alias("failed_checks"))
+    for name, rows in layers.items():
+        result = result.join(rows.groupBy("geo").agg(F.count(F.lit(1)).alias(name)), "geo", "left")
+    return result.select("geo", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in layers], "failed_checks")
+
+
 # White space of any script; DuckDB's \\s knows only that of ASCII.
 _SPACES = r"[-\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+".replace("\\\\", "\\")
 _ASCII = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
