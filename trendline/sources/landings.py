@@ -42,6 +42,8 @@ class Landings:
 
     def add(self, rows: DataFrame) -> int:
         """Land the rows of a run and return their number; without rows nothing is written."""
+        if rows.isEmpty():
+            return 0
         counts = rows.groupBy(self.key).agg(F.count(F.lit(1)).alias("row_count"))
         landing = (self._runs().agg(F.max("landing")).first()[0] or 0) + 1
         write_csv(rows, f"{self.path}/rows/landing={landing}")
