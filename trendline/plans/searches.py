@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendline.operators import behaviour as B
+from trendline.operators import topics
 from trendline.operators.cleaning import build_silver
 from trendline.operators.forecast import forecast_sessions
 from trendline.operators.quality import REFRESH_RULES, quality_report
@@ -65,6 +66,11 @@ def keyword_forecast(spark: SparkSession, tables_dir: str, cutoff: _dt.date = FO
     return forecast_sessions(_log(spark, tables_dir), tracked_keywords(spark, tables_dir), cutoff)
 
 
+def query_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics of queries that people search together, to plan content by."""
+    return topics.query_topics(_log(spark, tables_dir))
+
+
 def refresh_from_search_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Refresh all layers of every region from the log alone; report their rows and failed checks.
 
@@ -170,3 +176,15 @@ SELECT geo, term AS keyword, min(day) AS first_date, max(day) AS last_date, arg_
        CAST(sum(n) AS BIGINT) AS searches, sum(usual) AS usual_searches
 FROM i GROUP BY geo, term, run
 """
+
+QUERY_TOPICS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT session_id, term FROM search_events WHERE term IS NOT NULL),
+n AS (SELECT term, count(*) AS n FROM e GROUP BY term),
+m AS (SELECT x.term AS a, y.term AS b, count(*) AS n FROM e x JOIN e y USING (session_id) WHERE x.term <> y.term GROUP BY ALL),
+links AS MATERIALIZED (SELECT a, b FROM m JOIN n x ON x.term = a JOIN n y ON y.term = b
+                       WHERE m.n >= 5 AND 20 * m.n >= x.n + y.n - m.n),
+reached AS (SELECT a AS term, a AS other FROM links UNION SELECT r.term, l.b FROM reached r JOIN links l ON l.a = r.other)
+SELECT r.term AS query, arg_min(r.other, (-o.n, r.other)) AS topic, CAST(max(t.n) AS BIGINT) AS sessions,
+       count(*) AS topic_size
+FROM reached r JOIN n o ON o.term = r.other JOIN n t ON t.term = r.term GROUP BY r.term
+"""
