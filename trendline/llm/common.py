@@ -10,8 +10,6 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from trendline.session import shared_dir
-
 # Words are runs of a-z, 0-9 and every character beyond ASCII, after A-Z are lower-cased.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,15 +57,6 @@ def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, written once to the session's shared checkpoint folder.
-
-    Later reads survive lost executors and do not compute ``df`` again.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def text_key(text: Column) -> Column:
     """A fingerprint that, next to the id, tells rows apart that repeat an id with another text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

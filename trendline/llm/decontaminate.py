@@ -13,7 +13,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trendline.llm.common import WORD, ascii_lower, same_document, stored, text_key, words
+from trendline.llm.common import WORD, ascii_lower, same_document, text_key, words
+from trendline.session import stored
 
 WINDOW, SHINGLE = 10, 5
 # Benchmark shingles are broadcast up to this many rows (about 100 bytes each); a larger

@@ -1,91 +1,142 @@
-"""Find licence notices in texts through an index of their rarest words.
-
-Every notice is known by its key phrases.  The index lists, for each licence word, the
-notices it stands in and its place there.  In a file only the licence words with the
-highest inverse document frequency are looked up; the difference between a word's place
-in the file and in a notice says where the notice would start, and the notice counts when
-all words of a key phrase then stand where they must.
+"""Find licence notices in texts through a positional index of their rarest words.
+
+Every notice is a template with a mandatory key phrase.  The index lists, for the words of
+the key phrases with the highest inverse document frequency, the templates they stand in and
+their places there.  A word's place in a file less its place in a template is where the
+template would start, so only starts that all of a template's indexed words agree on are
+left.  There the whole key phrase must stand; how much of the template stands around it is
+the score.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from trendline.llm.common import map_batches, word_list, words
+from trendline.llm.common import map_batches, word_list
 
-# Label, key phrase that must be present, and the usual wording around it.
+# Label, key phrase that must be present, and the template that holds it.
 NOTICES = [
-    ("cc-by", "cc by", "licensed under cc by"),
-    ("gpl", "general public license", "licensed under the gnu general public license"),
+    ("cc-by", "cc by", "this work is licensed under cc by"),
+    ("gpl", "general public license", "under the terms of the gnu general public license as published by the free "
+     "software foundation"),
     ("reserved", "all rights reserved", "copyright all rights reserved"),
-    ("agpl", "affero general public license", "licensed under the gnu affero general public license"),
-    ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms",
-     "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc"),
-    ("cc-by-nd", "cc by nd", "licensed under cc by nd"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa"),
-    ("cc-by", "creative commons attribution", "licensed under a creative commons attribution license"),
-    ("gpl-2.0", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
-    ("gpl-3.0", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
-    ("lgpl", "lesser general public license", "licensed under the gnu lesser general public license"),
+    ("agpl", "affero general public license", "under the terms of the gnu affero general public license as published "
+     "by the free software foundation"),
+    ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0 the license you may "
+     "not use this file except in compliance with the license"),
+    ("artistic-2.0", "artistic license 2 0", "under the terms of the artistic license 2 0"),
+    ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms "
+     "with or without modification are permitted provided that the following conditions are met"),
+    ("bsl-1.0", "boost software license", "distributed under the boost software license version 1 0"),
+    ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 "
+     "international license"),
+    ("cc-by-nc", "cc by nc", "this work is licensed under cc by nc"),
+    ("cc-by-nc", "attribution noncommercial", "licensed under a creative commons attribution noncommercial"),
+    ("cc-by-nd", "cc by nd", "this work is licensed under cc by nd"),
+    ("cc-by-nd", "attribution noderivatives", "licensed under a creative commons attribution noderivatives"),
+    ("cc-by-sa", "cc by sa", "this work is licensed under cc by sa"),
+    ("cc-by-sa", "attribution sharealike", "licensed under a creative commons attribution sharealike"),
+    ("cc0", "cc0 1 0", "licensed under cc0 1 0 universal"),
+    ("epl", "eclipse public license", "made available under the terms of the eclipse public license"),
+    ("gfdl", "free documentation license", "permission is granted to copy distribute and or modify this document under "
+     "the terms of the gnu free documentation license"),
+    ("gpl-2.0", "gnu general public license version 2", "under the terms of the gnu general public license version 2"),
+    ("gpl-3.0", "gnu general public license version 3", "under the terms of the gnu general public license version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose", "permission to use copy "
+     "modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "lesser general public license", "under the terms of the gnu lesser general public license as published "
+     "by the free software foundation"),
     ("mit", "mit license", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy",
-     "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2.0", "mozilla public license", "subject to the terms of the mozilla public license"),
-    ("unlicense", "free and unencumbered software released into the public domain",
-     "this is free and unencumbered software released into the public domain"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted "
+     "free of charge to any person obtaining a copy of this software and associated documentation files the software "
+     "to deal in the software without restriction"),
+    ("mpl-2.0", "mozilla public license", "this source code form is subject to the terms of the mozilla public license "
+     "v 2 0"),
+    ("unlicense", "free and unencumbered software released into the public domain", "this is free and unencumbered "
+     "software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty", "this software is provided as "
+     "is without any express or implied warranty in no event will the authors be held liable for any damages arising "
+     "from the use of this software"),
 ]
 # The first three phrases are the base set that every scan reports on its own.
 BASE = 3
+# Words of each key phrase that the index lists.
+INDEXED = 3
 
 MATCH = "array<struct<notice:int,start:int,score:double>>"
 
 
-def inverse_frequency(docs: DataFrame, text_col: str, notices=NOTICES) -> dict[str, float]:
-    """Inverse document frequency of every word of the notices' key phrases, over all documents."""
-    licence_words = sorted({w for _, key, _ in notices for w in key.split()})
-    found = (docs.select(F.explode(F.array_intersect(
-        words(F.col(text_col)), F.array(*map(F.lit, licence_words)))).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("n")))
-    counts = {r["word"]: r["n"] for r in found.collect()}
-    total = docs.count()
-    return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) for w in licence_words}
+def inverse_frequency(docs: DataFrame, text_col: str, notices=NOTICES) -> dict[bytes, float]:
+    """Inverse document frequency, above 0, of every word of the templates over all documents."""
+    licence_words = frozenset(w for _, _, template in notices for w in template.encode().split())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counter()
+        for batch in batches:
+            held[b""] += batch.num_rows  # the empty word stands for the number of documents
+            for text in batch.column("text"):
+                held.update(licence_words.intersection(word_list(text.as_py())))
+        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())],
+                                         ["word", "n"])
+
+    found = map_batches(docs.select(F.col(text_col).alias("text")), run, "word binary, n long")
+    # At most one row for each word of the templates.
+    counts = {bytes(r["word"]): r["n"] for r in found.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    return {w: 1 + math.log((counts.get(b"", 0) + 1) / (counts.get(w, 0) + 1)) for w in licence_words}
 
 
 class NoticeIndex:
-    """Postings of each notice's rarest key word, and the check of the phrase around it."""
-
-    def __init__(self, idf: dict[str, float], notices=NOTICES):
-        self.postings: dict[bytes, list[tuple[int, int]]] = {}
-        self.keys, self.around = [], []
-        for n, (_, key, wording) in enumerate(notices):
-            key_words, all_words = key.encode().split(), wording.encode().split()
-            rarest = max(range(len(key_words)), key=lambda i: idf[key_words[i].decode()])
-            self.postings.setdefault(key_words[rarest], []).append((n, rarest))
-            at = next((i for i in range(len(all_words)) if all_words[i:i + len(key_words)] == key_words), 0)
-            self.keys.append(key_words)
-            self.around.append((all_words, at))
-        self.rare = frozenset(self.postings)
+    """Postings of the templates' rarest key words, and the check of the phrase around them."""
+
+    def __init__(self, idf: dict[bytes, float], notices=NOTICES):
+        self.idf = idf
+        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.templates, self.indexed = [], []
+        for n, (_, key, template) in enumerate(notices):
+            key_words, all_words = key.encode().split(), template.encode().split()
+            at = next(i for i in range(len(all_words)) if all_words[i:i + len(key_words)] == key_words)
+            places = sorted(range(len(key_words)), key=lambda i: -idf[key_words[i]])[:INDEXED]
+            for place in places:
+                self.postings[key_words[place]].append((n, place))
+            self.indexed.append(len(places))
+            self.templates.append((key_words, all_words, at))
+
+    def starts(self, found: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Templates, and the places where all their indexed words stand as far apart as in the template."""
+        present = self.postings.keys() & set(found)
+        held = Counter(n for w in present for n, _ in self.postings[w])
+        possible = {n for n, count in held.items() if count == self.indexed[n]}
+        wanted = {w for w in present if any(n in possible for n, _ in self.postings[w])}
+        if not wanted:
+            return
+        places = defaultdict(list)
+        for i, word in enumerate(found):
+            if word in wanted:
+                places[word].append(i)
+        agreed: dict[int, set[int]] = {}
+        for word in sorted(wanted, key=lambda w: len(places[w])):
+            for n, place in self.postings[word]:
+                if n in possible:
+                    at = agreed.get(n)
+                    agreed[n] = {i - place for i in places[word] if at is None or i - place in at}
+        for n in sorted(agreed):
+            for start in sorted(agreed[n]):
+                yield n, start
 
     def matches(self, found: list[bytes]) -> list[dict]:
-        """Every place where a key phrase stands, with the share of the usual wording around it."""
-        rare = self.rare.intersection(found)
+        """Every place where a key phrase stands, with the share of its template that stands around it."""
         out = []
-        for i, word in enumerate(found) if rare else ():
-            if word not in rare:
-                continue
-            for n, place in self.postings[word]:
-                start, key = i - place, self.keys[n]
-                if start >= 0 and found[start:start + len(key)] == key:
-                    wording, at = self.around[n]
-                    same = sum(0 <= start - at + k < len(found) and found[start - at + k] == w
-                               for k, w in enumerate(wording))
-                    out.append({"notice": n, "start": start, "score": same / len(wording)})
+        for n, start in self.starts(found):
+            key, template, at = self.templates[n]
+            if start >= 0 and found[start:start + len(key)] == key:
+                first = start - at
+                here = sum(self.idf[w] for i, w in enumerate(template, first) if 0 <= i < len(found) and found[i] == w)
+                out.append({"notice": n, "start": start, "score": min(1.0, here / sum(map(self.idf.get, template)))})
         return out
 
 

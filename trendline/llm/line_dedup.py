@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from trendline.llm.common import map_batches, stored, text_key
+from trendline.llm.common import map_batches, text_key
+from trendline.session import stored
 
 # A common block is deleted when its lines have at least this many characters.
 BLOCK_CHARS = 30

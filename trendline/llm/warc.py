@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trendline.llm.common import map_batches, stored
-from trendline.session import new_workspace
+from trendline.llm.common import map_batches
+from trendline.session import new_workspace, stored
 
 # Payloads from this size on are stored once; equal ones refer to the stored capture.
 SHARED_BYTES = 1000
