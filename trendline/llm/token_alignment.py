@@ -35,8 +35,7 @@ NO_TOKENS = (0, 0, 0, "", b"", b"")
 class TokenAligner(dict):
     """Tokenises texts both ways and aligns the tokens; as a dict it remembers windows.
 
-    A window (both id lists, packed) leads to its groups as text, its links, and the number of
-    its groups.
+    A window (both id lists, packed) leads to its groups as text and its links.
     """
 
     def __init__(self, byte_file: str, piece_file: str):
@@ -44,7 +43,7 @@ class TokenAligner(dict):
         import tiktoken
 
         super().__init__()
-        self.earlier: dict[tuple[bytes, bytes], tuple[str, bytes, int]] = {}
+        self.earlier: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
         codec = BytePairCodec(byte_file)
         if any(later <= earlier for earlier, later in zip(codec.joined, codec.joined[1:])):
             raise ValueError(f"{byte_file} does not number its tokens in the order of merging")
@@ -60,36 +59,39 @@ class TokenAligner(dict):
         self.length_a, self.length_b = map(np.array, self.sizes)
         self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in ts]) for ts in (self.bytes_a, self.bytes_b))
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes, int]:
+    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
         if len(self) >= REMEMBERED:
             self.earlier = dict(self)
             self.clear()
         found = self[window] = self.earlier.get(window) or self._align_window(*window)
         return found
 
-    def _align_window(self, ids_a: bytes, ids_b: bytes) -> tuple[str, bytes, int]:
+    def _align_window(self, ids_a: bytes, ids_b: bytes) -> tuple[str, bytes]:
         a, b = memoryview(ids_a).cast("i").tolist(), memoryview(ids_b).cast("i").tolist()
         if len(a) == 1 or len(b) == 1:  # a single token overlaps all of the other side
             return (f"{','.join(map(str, a))}|{','.join(map(str, b))}",
-                    struct.pack(f"<{len(a) * len(b)}q", *(i << 32 | j for i in a for j in b)), 1)
+                    struct.pack(f"<{len(a) * len(b)}q", *[i << 32 | j for i in a for j in b]))
         size_a, size_b = self.sizes
         groups, links, i, j = [], [], 0, 0
         while i < len(a):
             first_a, first_b = i, j
-            ahead = size_a[a[i]] - size_b[b[j]]  # bytes by which A's end is beyond B's
-            links.append(a[i] << 32 | b[j])
+            id_a, id_b = a[i], b[j]
+            ahead = size_a[id_a] - size_b[id_b]  # bytes by which A's end is beyond B's
+            links.append(id_a << 32 | id_b)
             while ahead:
                 if ahead < 0:
                     i += 1
-                    ahead += size_a[a[i]]
+                    id_a = a[i]
+                    ahead += size_a[id_a]
                 else:
                     j += 1
-                    ahead -= size_b[b[j]]
-                links.append(a[i] << 32 | b[j])
+                    id_b = b[j]
+                    ahead -= size_b[id_b]
+                links.append(id_a << 32 | id_b)
             i, j = i + 1, j + 1
-            groups.append(f"{a[first_a]}|{b[first_b]}" if i - first_a == j - first_b == 1 else
+            groups.append(f"{id_a}|{id_b}" if i - first_a == j - first_b == 1 else
                           f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-        return ";".join(groups), struct.pack(f"<{len(links)}q", *links), len(groups)
+        return ";".join(groups), struct.pack(f"<{len(links)}q", *links)
 
     def align(self, text: str | None) -> tuple[int, int, int, str, bytes, bytes]:
         """Numbers of A tokens, B tokens and groups; the groups; distinct links and how often each occurs."""
@@ -98,7 +100,7 @@ class TokenAligner(dict):
         spaced = " " + text
         a, b = self.byte_tokens.encode_ordinary(spaced), self.piece_tokens.encode(text)
         whole = spaced.encode()
-        if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
+        if self.byte_tokens.decode_bytes(a) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return NO_TOKENS
         a, b = np.array(a, np.int32), np.array(b, np.int32)
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
@@ -106,9 +108,9 @@ class TokenAligner(dict):
         at_a, at_b = ([0, *((np.searchsorted(ends, cuts) + 1) * 4).tolist(), len(ends) * 4] for ends in (ends_a, ends_b))
         ids_a, ids_b = a.tobytes(), b.tobytes()
         windows = [self[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
-        groups, links, counts = zip(*windows)
-        pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-        return len(a), len(b), sum(counts), ";".join(groups), pairs.tobytes(), times.astype(np.int32).tobytes()
+        groups = ";".join([groups for groups, _ in windows])
+        pairs, times = np.unique(np.frombuffer(b"".join([links for _, links in windows]), np.int64), return_counts=True)
+        return len(a), len(b), groups.count(";") + 1, groups, pairs.tobytes(), times.astype(np.int32).tobytes()
 
 
 @lru_cache(maxsize=1)
