@@ -110,6 +110,28 @@ def test_copies_similar_to_the_original_alone_meet_it_in_crowded_buckets(spark):
     assert sum(r.class_id == 0 for r in found) >= 0.995 * len(rows)
 
 
+def test_crowded_groups_lose_no_link(spark):
+    """Copies made up for the test: all share a passage, and each is similar to some of the others."""
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(2600):
+        copy = list(original)
+        for at in rng.sample(range(5, 145, 10), rng.choice([1, 2, 3])):
+            copy[at] = f"n{i % 1300}x{at}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    numbers = {shingle: k for k, shingle in enumerate(set().union(*sets))}
+    common = jaccard_join.common_numbers([np.array(sorted(numbers[x] for x in s)) for s in sets])
+    near = common >= 0.8 * (2 * len(sets[0]) - common)
+    copies = common == len(sets[0])
+    want = [len({frozenset(sets[j]) for j in np.flatnonzero(near[i] & ~copies[i])}) for i in range(0, 2600, 100)]
+    found = {r.doc_id: r.n_links for r in jaccard_join.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = [found[i] for i in range(0, 2600, 100)]
+    assert all(0.99 * w <= g <= w for g, w in zip(got, want)) and max(want) > 1500
+
+
 def test_repeated_passages(docs, texts):
     got, seen = {r.doc_id: r for r in repeats.drop_repeats(docs).collect()}, set()
     for i, text in texts:

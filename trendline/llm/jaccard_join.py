@@ -1,24 +1,22 @@
 """Join documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Chosen-path join: every set picks some of its shingles by a shared random order, and sets
-that picked the same one meet in a bucket.  Small buckets are compared pair by pair.
-Crowded ones are first thinned out in blocks: sets similar to a better linked one of their
-block are left to that one.  What is left is compared in full, every block with every other,
-or, if there is still too much, split again on further shared shingles.  So many shingles are
-picked that a pair at the threshold meets with the target recall.
+that picked the same one meet and are compared.  So many shingles are picked that a pair at
+the threshold meets with the target recall.  Sets that picked a very common shingle are dealt
+into blocks, and every block is compared with every other, each pair of blocks on its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache
 from hashlib import blake2b
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,18 +26,16 @@ from trendline.operators.components import connected_components
 from trendline.session import stored
 
 SHINGLE, SIMILAR, RECALL = 5, 0.8, 0.998
-# Sets compared with each other at once, blocks of so many sets that are all compared with each
-# other, and how many shingles a set picks on average when more than these are split again.
-# Similar sets then stay together, others drift apart.
-BUCKET, BLOCKS, AGAIN = 400, 10, 1.125
+# About how many sets of one path a task holds for each of two blocks, and how many it compares at once.
+BLOCK, AT_ONCE = 2_000, 400
 
 
-def picked(tokens: np.ndarray, mean: float, path: int = 0) -> np.ndarray:
-    """The paths of a set below ``path``: each shingle is picked with probability ``mean / size``.
+def picked(tokens: np.ndarray, mean: float) -> np.ndarray:
+    """The paths of a set: each shingle is picked with probability ``mean / size``.
 
     The order of picking is the same for all sets, so that similar sets pick the same.
     """
-    order = mixed(tokens.astype(np.uint64) ^ mixed(np.array([path], np.int64).view(np.uint64)))
+    order = mixed(tokens.astype(np.uint64))
     return order[(order >> np.uint64(11)).astype(float) * len(tokens) < mean * 2.0 ** 53].view(np.int64)
 
 
@@ -67,15 +63,15 @@ def shingle_rows(docs: DataFrame, id_col: str, text_col: str, mean: float | None
     return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, m1 long, m2 long, {last}")
 
 
-def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Square matrix: which sets (sorted, distinct numbers) are similar; never a set to itself."""
+def common_numbers(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> np.ndarray:
+    """Matrix: how many numbers each left set has in common with each right one, or with each left one."""
+    sets, first = (left, 0) if right is None else (left + right, len(left))
     n = len(sets)
-    sizes = np.array([len(s) for s in sets])
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
     place = np.cumsum(shared) - 1
-    row, column = np.repeat(np.arange(n), sizes)[shared[column]], place[column[shared[column]]]
-    common = np.zeros((n, n), np.float32)
+    row, column = np.repeat(np.arange(n), [len(s) for s in sets])[shared[column]], place[column[shared[column]]]
+    common = np.zeros((len(left), n - first), np.float32)
     width = min(int(shared.sum()), max(1, 4_000_000 // n)) or 1
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
@@ -83,129 +79,118 @@ def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
         a, b = np.searchsorted(column, (start, start + width))
         block = np.zeros((n, width), np.float32)
         block[row[a:b], column[a:b] - start] = 1
-        common += block @ block.T
-    found = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-4
-    np.fill_diagonal(found, False)
-    return found
+        common += block[:len(left)] @ block[first:].T
+    return common
 
 
-def _linked(found: np.ndarray) -> list[int]:
+def _linked(found: np.ndarray) -> np.ndarray:
     """For each row of a similarity matrix, the first row it is connected to."""
-    root = [-1] * len(found)
+    root = np.full(len(found), -1)
     for i in range(len(found)):
         if root[i] < 0:
             root[i], todo = i, [i]
             while todo:
-                for j in np.flatnonzero(found[todo.pop()]):
-                    if root[j] < 0:
-                        root[j] = i
-                        todo.append(j)
+                new = np.flatnonzero(found[todo.pop()] & (root < 0))
+                root[new] = i
+                todo += new.tolist()
     return root
 
 
-def _covering(found: np.ndarray) -> np.ndarray:
-    """Marks rows of a similarity matrix, best linked first, so that each other row is similar to one."""
-    marked, covered = np.zeros(len(found), bool), np.zeros(len(found), bool)
-    for i in np.argsort(-found.sum(1), kind="stable"):
-        if not covered[i]:
-            marked[i] = True
-            covered |= found[i]
-    return marked
+def new_links(sets: list[np.ndarray], path: int, split: int | None, mean: float, threshold: float) -> np.ndarray:
+    """Square matrix: which sets that picked ``path`` are similar and did not meet on a smaller path.
+
+    ``sets`` are sorted, distinct numbers.  With ``split``, only sets before that place are
+    compared with those from there on.
+    """
+    sizes = np.array([len(s) for s in sets])
+    found = np.zeros((len(sets), len(sets)), bool)
+
+    @cache
+    def smaller_paths(i: int) -> np.ndarray:
+        paths = picked(sets[i], mean)
+        return paths[paths < path]
+
+    def parts(start: int, stop: int) -> list[np.ndarray]:
+        by_size = start + np.argsort(sizes[start:stop], kind="stable")
+        return [by_size[i:i + AT_ONCE] for i in range(0, len(by_size), AT_ONCE)]
+
+    lower = parts(0, len(sets) if split is None else split)
+    upper = lower if split is None else parts(split, len(sets))
+    for k, a in enumerate(lower):
+        for b in upper[k:] if split is None else upper:
+            if min(sizes[a[-1]], sizes[b[-1]]) < threshold * max(sizes[a[0]], sizes[b[0]]) - 1e-4:
+                continue  # all sets of one part are too small for the other
+            same = a is b
+            common = common_numbers([sets[i] for i in a], None if same else [sets[i] for i in b])
+            near = common >= threshold * (sizes[a][:, None] + sizes[b][None, :] - common) - 1e-4
+            if same:
+                np.fill_diagonal(near, False)
+            if near.any():
+                near &= common_numbers([smaller_paths(i) for i in a],
+                                       None if same else [smaller_paths(i) for i in b]) == 0
+                found[np.ix_(a, b)] = near
+                found[np.ix_(b, a)] = near.T
+    return found
 
 
-def compare_buckets(rows: DataFrame, threshold: float) -> DataFrame:
-    """``path, node, root, partners, tokens`` for every member of every bucket.
+def compare_buckets(rows: DataFrame, mean: float, threshold: float) -> DataFrame:
+    """``node, root, links`` for the members of every bucket that are similar to others.
 
-    ``rows`` has ``bucket, path, node, tokens, crowded``, with at most a few times ``BUCKET``
-    rows a bucket.  ``root`` stands for the members a node is connected to, ``partners`` are
-    the similar ones.  ``tokens`` are passed on for members of crowded paths that no better
-    linked member of the bucket stands for, and are else null.
+    ``rows`` has ``bucket, path, side, node, tokens``.  Members of side 0 are compared with each
+    other, those of side 1 with those of side 2.  ``root`` stands for the members a node is
+    connected to; ``links`` counts the similar ones that it did not meet on a smaller path, so
+    that over all buckets each similar pair counts once.
     """
     node_type = rows.schema["node"].dataType.simpleString()
-    schema = f"path long, node {node_type}, root {node_type}, partners array<{node_type}>, tokens array<int>"
+    schema = f"node {node_type}, root {node_type}, links long"
     kinds = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compared(members: list[tuple]) -> Iterator[tuple]:
+        def compared(path: int, members: list[tuple]) -> Iterator[tuple]:
             # A node that is there twice, as its document row is repeated, counts once.
-            members = sorted({node: rest for node, *rest in members}.items())
-            found = similar_sets([tokens for _, (tokens, _, _) in members], threshold)
-            for (node, (tokens, path, crowded)), root, near, stays in zip(
-                    members, _linked(found), found, _covering(found)):
-                yield (path, node, members[root][0], [members[j][0] for j in np.flatnonzero(near)],
-                       tokens if crowded and stays else None)
+            members = sorted({(side, node): tokens for side, node, tokens in members}.items(), key=lambda m: m[0])
+            split = sum(side < 2 for (side, _), _ in members) if members[-1][0][0] else None
+            found = new_links([tokens for _, tokens in members], path, split, mean, threshold)
+            if found.any():
+                links, root = found.sum(1).tolist(), _linked(found)
+                yield from ((node, members[root[i]][0][1], links[i])
+                            for i, ((_, node), _) in enumerate(members) if links[i])
 
         def buckets() -> Iterator[tuple]:
             current, members = None, []
             for batch in batches:
                 column = batch.column("tokens")
                 ends, flat = column.offsets.to_numpy(), column.values.to_numpy()
-                keys = zip(*(batch.column(c).to_pylist() for c in ("bucket", "node", "path", "crowded")))
-                for i, (bucket, node, path, crowded) in enumerate(keys):
-                    if bucket != current:
-                        yield from compared(members) if members else ()
-                        current, members = bucket, []
-                    members.append((node, flat[ends[i]:ends[i + 1]].copy(), path, crowded))
-            yield from compared(members) if members else ()
+                keys = zip(*(batch.column(c).to_pylist() for c in ("bucket", "path", "side", "node")))
+                for i, (bucket, path, side, node) in enumerate(keys):
+                    if (bucket, path) != current:
+                        yield from compared(current[1], members) if members else ()
+                        current, members = (bucket, path), []
+                    members.append((side, node, flat[ends[i]:ends[i + 1]].copy()))
+            yield from compared(current[1], members) if members else ()
 
         found = buckets()
         while part := list(islice(found, 5_000)):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), kinds)], schema=kinds)
 
-    together = (rows.select("bucket", "path", "node", "tokens", "crowded")
-                .repartition("bucket").sortWithinPartitions("bucket"))
+    together = (rows.select("bucket", "path", "side", "node", "tokens")
+                .repartition("bucket").sortWithinPartitions("bucket", "path"))
     return map_batches(together, run, schema)
 
 
-def _next_paths(rows: DataFrame) -> DataFrame:
-    """The ``path, node, tokens`` rows once for each shingle that they pick below their path."""
-    rows = rows.select("path", "node", "tokens")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("tokens")
-            ends, flat = column.offsets.to_numpy(), column.values.to_numpy()
-            below = [picked(flat[a:b], AGAIN, path)
-                     for a, b, path in zip(ends, ends[1:], batch.column("path").to_pylist())]
-            again = batch.take(pa.array(np.repeat(np.arange(len(below)), list(map(len, below)))))
-            yield again.set_column(0, "path", pa.array(np.concatenate(below), pa.int64()))
-
-    return map_batches(rows, run, rows.schema)
-
-
-def _with_members(rows: DataFrame) -> DataFrame:
-    """Add ``members``, the rows of each path, and leave out paths of a single one."""
-    return rows.join(rows.groupBy("path").agg(F.count("*").alias("members")).filter("members > 1"), "path")
-
-
-def _all_blocks(rows: DataFrame, block: Column, blocks: Column) -> DataFrame:
-    """Each row once for every pair of blocks of its path that its own block is in."""
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    return rows.withColumn("block", block).withColumn("other", other).withColumn(
-        "bucket", F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")))
-
-
-def similar_pairs(paths: DataFrame, sets: DataFrame, threshold: float = SIMILAR) -> DataFrame:
-    """``node, root, partners`` rows as in :func:`compare_buckets`, from all buckets.
+def similar_pairs(paths: DataFrame, sets: DataFrame, mean: float, threshold: float = SIMILAR) -> DataFrame:
+    """``node, root, links`` rows as in :func:`compare_buckets`, from all pairs of sets that share a path.
 
-    ``paths`` has the first ``path``s of every ``node``, and ``sets`` the ``tokens`` of each.
+    ``paths`` has the ``path``s that every ``node`` picked with ``mean``, and ``sets`` the ``tokens`` of each.
     """
-    blocks = F.ceil(F.col("members") / BUCKET)
-    block = F.pmod(F.xxhash64("node", "path"), blocks)
-    rows, links = stored(_with_members(paths)).join(sets, "node"), []
-    while True:
-        compared = stored(compare_buckets(rows.withColumn("bucket", F.xxhash64("path", block))
-                                          .withColumn("crowded", F.col("members") > BUCKET), threshold))
-        links.append(compared)
-        left = _with_members(compared.filter("tokens is not null").select("path", "node", "tokens"))
-        few = F.col("members") <= BLOCKS * BUCKET
-        links.append(compare_buckets(_all_blocks(left.filter(few), block, blocks)
-                                     .withColumn("crowded", F.lit(False)), threshold))
-        many = left.filter(~few)
-        if many.isEmpty():
-            return stored(reduce(DataFrame.unionByName, [x.select("node", "root", "partners") for x in links])
-                          .filter("size(partners) > 0"))
-        rows = stored(_with_members(_next_paths(many)))
+    members = paths.groupBy("path").agg(F.count("*").alias("members")).filter("members > 1")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    rows = (stored(paths.join(members, "path")).join(sets, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node", "path"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    bucket = F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other"))
+    return stored(compare_buckets(rows.withColumn("side", side).withColumn("bucket", bucket), mean, threshold))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -214,9 +199,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``class_id`` is the smallest id of all documents connected by similar pairs, ``n_copies``
     the number of documents with the same shingles (itself included) and ``n_links`` the
-    number of other shingle sets found similar to its own; in crowded groups, whose members
-    are not all compared with each other, it counts those that were.  A text without words
-    is similar to nothing; a document without id has no class and no links.
+    number of other shingle sets found similar to its own.  A text without words is similar
+    to nothing; a document without id has no class and no links.
     """
     # Similar sets have at least ``threshold`` of the larger one in common.
     mean = -math.log(1 - recall) / threshold
@@ -228,11 +212,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.col("id").alias("node"), F.explode("paths").alias("path")).distinct())
     sets = (shingle_rows(docs, id_col, text_col).join(chosen, ["id", "m1", "m2"], "left_semi")
             .select(F.col("id").alias("node"), "tokens"))
-    found = similar_pairs(paths, sets, threshold)
+    found = similar_pairs(paths, sets, mean, threshold)
     classes = connected_components(found.select("node", "root"))
-    # A set has few buckets of bounded size, and so a bounded list of partners.
-    links = found.groupBy("node").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("partners")))).alias("n_links"))
+    links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     known = groups.join(classes, "node", "left").join(links, "node", "left")
     return marks.join(known, ["m1", "m2"], "left").select(
         F.col("id").alias(id_col),
