@@ -132,6 +132,22 @@ def test_crowded_groups_lose_no_link(spark):
     assert all(0.99 * w <= g <= w for g, w in zip(got, want)) and max(want) > 1500
 
 
+def test_near_copies_of_a_near_copy_are_dropped_from_crowded_groups(spark):
+    """Texts made up for the test: 2,000 copies of one text, and 40 pairs whose second is similar to the first alone."""
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(150)]
+
+    def changed(text, name, places):
+        return [f"{name}x{i}" if i in places else word for i, word in enumerate(text)]
+
+    rows = [changed(original, f"n{i}", {rng.randrange(5, 75, 10)}) for i in range(2000)]
+    for i in range(40):
+        link = changed(original, f"link{i}", {85, 95})
+        rows += [link, changed(link, f"end{i}", {105, 115, 125})]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    assert [r.doc_id for r in jaccard_join.drop_near_duplicates(docs).collect()] == [0]
+
+
 def test_repeated_passages(docs, texts):
     got, seen = {r.doc_id: r for r in repeats.drop_repeats(docs).collect()}, set()
     for i, text in texts:
