@@ -98,3 +98,15 @@ def test_related_counts_stream_restart(spark, scratch):
     assert got == want
     # the late "newsletter" search joined session 10 after its keyword was counted
     assert got[("SEO", "newsletter")] == 1
+
+
+def _state_operators(spark, scratch, start):
+    _deliver(spark, f"{scratch}/landing", 0)
+    query = start(jobs.log_stream(spark, f"{scratch}/landing/d*"), KWS, f"{scratch}/out", f"{scratch}/ckpt",
+                  available_now=True)
+    query.awaitTermination()
+    return {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]}
+
+
+def test_interest_counts_call_no_python_for_each_search(spark, scratch):
+    assert _state_operators(spark, scratch, jobs.start_interest_counts_stream) == {"stateStoreSave"}

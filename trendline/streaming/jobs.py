@@ -90,22 +90,6 @@ def dedupe_table(spark: SparkSession, out: str) -> DataFrame:
 CHANGES_SCHEMA = "date date, keyword string, change long"
 
 
-def _move_search():
-    """How a search is counted on the day of its earliest copy, and an earlier count taken back."""
-
-    # A function within a function travels to executors that do not have this library.
-    def run(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        _, keyword = key
-        day = min(int(batch["day"].min()) for batch in batches)
-        known = state.get[0] if state.exists else None
-        if known is None or day < known:
-            state.update((day,))
-            changes = [(day, keyword, 1)] if known is None else [(day, keyword, 1), (known, keyword, -1)]
-            yield pd.DataFrame(changes, columns=["day", "keyword", "change"])
-
-    return run
-
-
 def start_interest_counts_stream(events: DataFrame, keywords: Sequence[str] | KeywordSet,
                                  out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep searches per UTC day and keyword current in the table at ``out``.
@@ -115,11 +99,19 @@ def start_interest_counts_stream(events: DataFrame, keywords: Sequence[str] | Ke
     by how much it changes the days it touches; the table adds the changes up.
     """
     table = BatchLog(events.sparkSession, out, CHANGES_SCHEMA)
-    changes = (events.where(F.col("term").isin(list(KeywordSet.of(keywords).keywords)) & F.col("ts").isNotNull())
-               .select("event_id", F.col("term").alias("keyword"), F.unix_date(utc_date("ts")).alias("day"))
-               .groupBy("event_id", "keyword")
-               .applyInPandasWithState(_move_search(), "day int, keyword string, change long", "day int", "update",
-                                       GroupStateTimeout.NoTimeout))
+    # All rows of a batch have the same current time, so what was known before it is what has an earlier one.
+    found = (events.where(F.col("term").isin(list(KeywordSet.of(keywords).keywords)) & F.col("ts").isNotNull())
+             .select("event_id", F.col("term").alias("keyword"), F.unix_date(utc_date("ts")).alias("day"),
+                     F.current_timestamp().alias("batch"))
+             .groupBy("event_id", "keyword")
+             .agg(F.collect_set(F.struct("day", "batch")).alias("seen"), F.max("batch").alias("latest")))
+    known = F.array_min(F.filter("seen", lambda copy: copy["batch"] < F.col("latest")))["day"]
+    days = found.select("keyword", F.array_min("seen")["day"].alias("day"), known.alias("known"))
+    counted = F.struct(F.col("day"), F.lit(1).alias("change"))
+    taken_back = F.struct(F.col("known").alias("day"), F.lit(-1).alias("change"))
+    changes = (days.where(F.col("known").isNull() | (F.col("day") < F.col("known")))
+               .select("keyword", F.inline(F.when(F.col("known").isNull(), F.array(counted))
+                                           .otherwise(F.array(counted, taken_back)))))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.groupBy(F.date_from_unix_date("day").alias("date"), "keyword")
