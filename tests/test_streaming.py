@@ -110,3 +110,7 @@ def _state_operators(spark, scratch, start):
 
 def test_interest_counts_call_no_python_for_each_search(spark, scratch):
     assert _state_operators(spark, scratch, jobs.start_interest_counts_stream) == {"stateStoreSave"}
+
+
+def test_related_counts_call_no_python_for_each_session(spark, scratch):
+    assert _state_operators(spark, scratch, jobs.start_related_counts_stream) == {"stateStoreSave"}

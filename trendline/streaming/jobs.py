@@ -16,14 +16,11 @@ current result from the job's output folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from trendline.functions.dates import utc_date
@@ -131,21 +128,6 @@ def interest_counts_table(spark: SparkSession, out: str) -> DataFrame:
 INCREMENTS_SCHEMA = "source_keyword string, query string, sessions long"
 
 
-def _pair_terms(keywords: frozenset[str]):
-    """What new terms of a session add to the pairs of a keyword and another term."""
-
-    def run(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = set(state.get[0]) if state.exists else set()
-        new = {term for batch in batches for term in batch["term"]} - known
-        if new:
-            state.update((sorted(known | new),))
-            pairs = [(k, q) for k in new & keywords for q in known | new if q != k]
-            pairs += [(k, q) for k in known & keywords for q in new]
-            yield pd.DataFrame(pairs, columns=["source_keyword", "query"])
-
-    return run
-
-
 def start_related_counts_stream(events: DataFrame, keywords: Sequence[str] | KeywordSet,
                                 out: str, checkpoint: str,
                                 available_now: bool = False) -> StreamingQuery:
@@ -156,10 +138,22 @@ def start_related_counts_stream(events: DataFrame, keywords: Sequence[str] | Key
     The table sums the increments.
     """
     increments = BatchLog(events.sparkSession, f"{out}/increments", INCREMENTS_SCHEMA)
-    formed = (events.where(F.col("term").isNotNull()).select("session_id", "term").groupBy("session_id")
-              .applyInPandasWithState(_pair_terms(frozenset(KeywordSet.of(keywords).keywords)),
-                                      "source_keyword string, query string", "terms array<string>", "update",
-                                      GroupStateTimeout.NoTimeout))
+    # All rows of a batch have the same current time, so the terms known before it are those with an earlier one.
+    sessions = (events.where(F.col("term").isNotNull())
+                .select("session_id", "term", F.current_timestamp().alias("batch")).groupBy("session_id")
+                .agg(F.collect_set(F.struct("term", "batch")).alias("seen"), F.max("batch").alias("latest")))
+    known = F.filter("seen", lambda search: search["batch"] < F.col("latest"))["term"]
+    terms = (sessions.select(F.array_distinct(F.col("seen")["term"]).alias("terms"), known.alias("known"))
+             .select("terms", "known", F.array_except("terms", "known").alias("new")).where(F.size("new") > 0))
+    tracked = F.array(*[F.lit(k) for k in KeywordSet.of(keywords).keywords]).cast("array<string>")
+
+    def with_terms(keywords_of: str, others: str) -> Column:
+        return F.transform(F.array_intersect(keywords_of, tracked),
+                           lambda k: F.struct(k.alias("source_keyword"), F.col(others).alias("others")))
+
+    formed = (terms.select(F.inline(F.concat(with_terms("new", "terms"), with_terms("known", "new"))))
+              .select("source_keyword", F.explode("others").alias("query"))
+              .where(F.col("query") != F.col("source_keyword")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         increments.write(batch.groupBy("source_keyword", "query").agg(F.count(F.lit(1)).alias("sessions")), batch_id)
