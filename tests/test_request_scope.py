@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendline.operators.regions import regions_above
-from trendline.operators.request_scope import day_blocks, window_blocks
+from trendline.operators.request_scope import day_blocks, requested_keys, window_blocks
 from trendline.plans import search_log
 from tests.oracle import assert_same
 
@@ -108,3 +108,12 @@ def test_unsupported_requests_are_named_and_not_dropped(spark, scratch, timefram
     for query in (search_log.interest_per_request, search_log.related_per_request):
         with pytest.raises(Exception, match="request 7"):
             query(spark, scratch).collect()
+
+
+def test_searches_are_kept_only_under_keys_that_a_request_has(spark):
+    # A search and a request made up for the test.
+    search = spark.createDataFrame([(0, "US-CA", 25, "web")], "offset int, geo string, category_id int, search_type string")
+    areas = spark.createDataFrame([("US", None), ("US-CA", "US")], "geo string, parent_geo string")
+    windows = spark.createDataFrame([(0, "US", 0, "web")], "offset int, geo_key string, cat_key int, type_key string")
+    rows = requested_keys(search, areas, windows).collect()
+    assert [(r.geo_key, r.cat_key) for r in rows] == [("US", 0)]
