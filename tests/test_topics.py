@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from trendline.operators.topics import linked_terms, query_topics
+from trendline.operators.topics import linked_terms, possible_links, query_topics
 
 
 def _brute_force(held):
@@ -28,6 +28,17 @@ def test_links_equal_brute_force_with_crowded_sessions(spark):
     assert len(got) == len(set(got)) and set(got) == want and 20 < len(want) < 1500
 
 
+def test_common_terms_are_not_checked_against_rare_ones(spark):
+    # "all" is in every session and each rare term in five of them, too few for a link with it.
+    paired = spark.createDataFrame([(s, t) for s in range(380) for t in ("all", f"rare{s // 5}")],
+                                   "session long, term string")
+    terms = spark.createDataFrame([("all", 399, 9, 19)] + [(f"rare{i}", 5, 99, 0) for i in range(76)],
+                                  "term string, n long, cut long, aside long")
+    assert possible_links(paired, terms, 5, 20).count() == 0
+    terms = terms.replace(399, 100, subset=["n"])
+    assert possible_links(paired, terms, 5, 20).count() == 76
+
+
 def test_topics(spark):
     rows = [(s, t) for s in range(5) for t in ("a", "b")] + [(s, t) for s in range(10, 15) for t in ("b", "")]
     rows += [(s, t) for s in range(20, 24) for t in ("x", "y")] + [(1, "a"), (30, None), (31, "alone")]
