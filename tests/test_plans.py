@@ -56,3 +56,8 @@ def test_top_related_limits_each_group_before_the_shuffle(spark, data_dir):
     related = spark.read.parquet(f"{data_dir}/sf0.01/related_rows.parquet")
     plan = plan_of(top_related(related, 10, group=("fetch_id", "source_keyword")))
     assert "WindowGroupLimit" in plan
+
+
+def test_distinct_log_rows_are_counted_in_small_parts(spark, data_dir):
+    plan = plan_of(search_log.events_quality_report(spark, f"{data_dir}/sf0.01"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan

@@ -116,6 +116,18 @@ def _stat(df: DataFrame, rule: Rule) -> Column | None:
     raise ValueError(rule.kind)
 
 
+def _in_small_parts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``df``, dealt anew if a rule counts distinct values.
+
+    A task remembers every distinct value of its part before the exchange.  A part of a file can hold very
+    many; those of a rebalance are small whatever the input, and adaptive execution splits crowded ones.
+    """
+    keys = [r.column for r in rules if r.kind == "unique_key" and r.column in df.columns]
+    if not keys and any(r.kind == "unique_rows" for r in rules):
+        keys = df.columns
+    return df.hint("rebalance", *[col_of(c) for c in keys]) if keys else df
+
+
 def _static(df: DataFrame, rule: Rule) -> int:
     if rule.kind == "has_column":
         return int(rule.column in df.columns)
@@ -167,7 +179,8 @@ def quality_report(layers: Mapping[str, DataFrame], rules: Mapping[str, Sequence
             aggs.append(F.count(F.lit(1)).cast("long").alias(key))
         if not aggs:
             continue
-        grouped = df.groupBy(*[col_of(b) for b in by]).agg(*aggs) if by else df.agg(*aggs)
+        dealt = _in_small_parts(df, layer_rules)
+        grouped = dealt.groupBy(*[col_of(b) for b in by]).agg(*aggs) if by else dealt.agg(*aggs)
         stat_cols = [c for c in grouped.columns if c.startswith("s_")]
         long_parts.append(to_rows(grouped, by, [{"slot": F.lit(k), "v": F.col(k)} for k in stat_cols]))
     keys = sorted(set(slot.values()))
