@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from trendline.llm import (bpe, decontaminate, exact_dedup, jaccard_join, licences, line_dedup, lm_score,
+from trendline.llm import (bpe, common, decontaminate, exact_dedup, jaccard_join, licences, line_dedup, lm_score,
                            repeats, toxicity, warc)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -307,3 +308,12 @@ def test_empty_tables(spark):
                    licences.licence_report(docs), toxicity.toxicity(docs, labels), warc.archive_round_trip(pages),
                    lm_score.cross_entropy_difference(docs, labels)):
         assert result.count() == 0
+
+
+def test_word_counts_equal_those_of_the_windows(spark):
+    texts = [None, "", " - ", "A-b c_D\x7fE", "Über Ünder\u00a0x", "naïve 東京 42!", "[x]`y`{Z}~@", "\x00a\x1fB"]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "no id")], "doc_id long, text string")
+    counted = {r.id: r.n_words for r in decontaminate.word_counts(docs).collect()}
+    assert counted == {r.doc_id: r.n for r in docs.selectExpr("doc_id", "text").select(
+        "doc_id", F.size(common.words(F.col("text"))).alias("n")).collect()}
+    assert counted[0] == 0 and counted[3] == 5 and counted[None] == 2

@@ -9,11 +9,13 @@ the whole window, as together they cover each of its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trendline.llm.common import WORD, ascii_lower, same_document, text_key, words
+from trendline.llm.common import map_batches, same_document, text_key, word_list, words
 from trendline.session import stored
 
 WINDOW, SHINGLE = 10, 5
@@ -94,6 +96,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     return maybe.select("id", "text_key", "item", "start", "m")
 
 
+def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, text_key, n_words`` of every document; null has no words."""
+    rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
+                       F.col(text_col).alias("text"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [len(word_list(text.as_py())) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(counts, pa.int64())],
+                                             ["id", "text_key", "n_words"])
+
+    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, text_key long, n_words long")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text",
                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -116,8 +132,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   F.array_join(F.sort_array(F.collect_list("item")), ",").alias("items")))
     found = covered.join(items, same_document(covered, items)).select(
         covered["id"], covered["text_key"], "n_hit", "n_items", "items")
-    base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
-                       F.regexp_count(ascii_lower(F.col(text_col)), F.lit(WORD)).cast("long").alias("n_words"))
+    base = word_counts(docs, id_col, text_col)
     return base.join(found, same_document(base, found), "left").select(
         base["id"].alias(id_col), "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
