@@ -317,3 +317,10 @@ def test_word_counts_equal_those_of_the_windows(spark):
     assert counted == {r.doc_id: r.n for r in docs.selectExpr("doc_id", "text").select(
         "doc_id", F.size(common.words(F.col("text"))).alias("n")).collect()}
     assert counted[0] == 0 and counted[3] == 5 and counted[None] == 2
+
+
+def test_contamination_runs_without_python(spark, docs, capsys):
+    items = spark.createDataFrame([(1, "one")], "item_id long, text string")
+    decontaminate.contamination(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "MapInArrow" not in plan and "Python" not in plan

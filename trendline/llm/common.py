@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # Words are runs of a-z, 0-9 and every character beyond ASCII, after A-Z are lower-cased.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Bytes of UTF-8 text to lower-case word bytes, everything else to a space.
@@ -29,6 +30,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
+def word_count(text: Column) -> Column:
+    """How many words a text has; null has none."""
+    # Words are as many in either case, so the text need not be lower-cased for it.
+    return F.coalesce(F.regexp_count(text, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long")
+
+
 def word_list(text: str | None) -> list[bytes]:
     """The lower-cased words of a text as UTF-8 bytes."""
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()

@@ -9,13 +9,11 @@ the whole window, as together they cover each of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trendline.llm.common import map_batches, same_document, text_key, word_list, words
+from trendline.llm.common import same_document, text_key, word_count, words
 from trendline.session import stored
 
 WINDOW, SHINGLE = 10, 5
@@ -98,16 +96,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
 def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, text_key, n_words`` of every document; null has no words."""
-    rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
-                       F.col(text_col).alias("text"))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [len(word_list(text.as_py())) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(counts, pa.int64())],
-                                             ["id", "text_key", "n_words"])
-
-    return map_batches(rows, run, f"id {rows.schema['id'].dataType.simpleString()}, text_key long, n_words long")
+    return docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
+                       word_count(F.col(text_col)).alias("n_words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
