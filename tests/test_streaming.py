@@ -114,3 +114,20 @@ def test_interest_counts_call_no_python_for_each_search(spark, scratch):
 
 def test_related_counts_call_no_python_for_each_session(spark, scratch):
     assert _state_operators(spark, scratch, jobs.start_related_counts_stream) == {"stateStoreSave"}
+
+
+def test_dedupe_remembers_ids_alone(spark, scratch):
+    start = lambda s, _, o, c, available_now: jobs.start_dedupe_stream(s, o, c, available_now)
+    assert _state_operators(spark, scratch, start) == {"dedupe"}
+
+
+def test_dedupe_keeps_the_first_copy_of_a_batch_whole(spark, scratch):
+    # Invented searches: copies of event 1 arrive in one batch, latest first, and another one, older still, afterwards.
+    first = (1, 10, _t(1), _t(2), None, "US", 0, "web")
+    deliveries = [[(1, 10, _t(1), _t(3), "SEO", "DE", 1, "web"), first], [(1, 10, _t(1), _t(1), "SEO", "FR", 0, "web")]]
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{landing}/d{i}")
+        jobs.start_dedupe_stream(jobs.log_stream(spark, f"{landing}/d*"), out, ckpt, available_now=True).awaitTermination()
+    kept = jobs.dedupe_table(spark, out)
+    assert kept.exceptAll(spark.createDataFrame([first], SCHEMA)).count() == 0 and kept.count() == 1

@@ -62,20 +62,21 @@ def start_dedupe_stream(events: DataFrame, out: str, checkpoint: str,
     """Append only first deliveries of each ``event_id`` to the table at ``out``.
 
     Within a micro-batch the copy with the earliest ``received_at`` wins; copies
-    of ids already in the table are dropped, however late they arrive.
+    of ids already in the table are dropped, however late they arrive.  The stream
+    remembers ids alone, not the rows they came with.
     """
-    spark = events.sparkSession
-    table = dedupe_log(spark, out)
+    table = dedupe_log(events.sparkSession, out)
     order = [*FIRST_DELIVERY_ORDER, *(c for c in events.columns if c not in (*FIRST_DELIVERY_ORDER, "event_id"))]
-    # All rows of a batch have the same current time, so an id is new if it has only one.
-    firsts = (events.withColumn("_batch", F.current_timestamp()).groupBy("event_id")
-              .agg(F.min(F.struct(*order)).alias("first"), F.min("_batch").alias("since"), F.max("_batch").alias("latest"))
-              .where(F.col("since") == F.col("latest")).select("event_id", "first.*"))
+    # An id passes once, in the batch that brings its first copies; the rows of that batch stand beside it.
+    new_ids = events.select("event_id").dropDuplicates().withColumn("copy", F.lit(None))
+    copies = events.select("event_id", F.struct(*order).alias("copy"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        firsts = (batch.groupBy("event_id").agg(F.min("copy").alias("first"), F.count_if(F.col("copy").isNull()).alias("new"))
+                  .where(F.col("new") > 0).select("event_id", "first.*"))
+        table.write(firsts, batch_id)
 
-    return _start(firsts, process, checkpoint, available_now, output_mode="update")
+    return _start(copies.unionByName(new_ids), process, checkpoint, available_now)
 
 
 def dedupe_table(spark: SparkSession, out: str) -> DataFrame:
