@@ -88,6 +88,14 @@ def test_forgotten_windows_change_nothing(monkeypatch, texts):
         assert len(small) <= 5
 
 
+def test_remembered_windows_are_bounded_in_all(monkeypatch, texts):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 6)
+    small = token_alignment.TokenAligner(BYTE_FILE, PIECE_FILE)
+    for text in texts[12:20]:
+        small.align(text)
+        assert len(small) + len(small.earlier) <= 6
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.rate_links(token_alignment.align_tokens(docs, BYTE_FILE, PIECE_FILE)).collect() == []

@@ -26,8 +26,8 @@ from trendline.llm.bpe import PIECES, BytePairCodec
 from trendline.llm.common import map_batches
 from trendline.session import stored
 
-# Windows after which a Python worker forgets those not seen of late (about 300 bytes each), and
-# links (distinct ones of each document) in a part.
+# Windows that a Python worker remembers at most (about 500 bytes each); those not seen of late are
+# forgotten first.  Links (distinct ones of each document) in a part.
 REMEMBERED, PART_LINKS = 120_000, 1_000_000
 NO_TOKENS = (0, 0, 0, "", b"", b"")
 
@@ -60,7 +60,7 @@ class TokenAligner(dict):
         self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in ts]) for ts in (self.bytes_a, self.bytes_b))
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:  # the other half are earlier ones
             self.earlier = dict(self)
             self.clear()
         found = self[window] = self.earlier.get(window) or self._align_window(*window)
@@ -167,8 +167,10 @@ def _pack(aligned: DataFrame) -> DataFrame:
 
         held_rows, pairs, times, size = [], [], [], 0
         for batch in batches:
+            # Copied, as a slice would keep the links of the whole batch in memory until its part is full.
+            rows_of_batch = batch.column("row").take(pa.array(range(batch.num_rows)))
             for i in range(batch.num_rows):
-                held_rows.append(batch.column("row").slice(i, 1))
+                held_rows.append(rows_of_batch.slice(i, 1))
                 pairs.append(np.frombuffer(batch.column("pairs")[i].as_py(), np.int64))
                 times.append(batch.column("times")[i].as_py())
                 size += len(pairs[-1])
