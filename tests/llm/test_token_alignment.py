@@ -96,6 +96,12 @@ def test_remembered_windows_are_bounded_in_all(monkeypatch, texts):
         assert len(small) + len(small.earlier) <= 6
 
 
+def test_long_texts_are_not_remembered():
+    both = token_alignment.TokenAligner(BYTE_FILE, PIECE_FILE)
+    for text in ("ab" * 10_000, "a long text " * 2_000):
+        assert both.align(text)[0] > 1_000 and not both and not both.earlier
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.rate_links(token_alignment.align_tokens(docs, BYTE_FILE, PIECE_FILE)).collect() == []

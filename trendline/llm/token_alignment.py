@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers over the same texts.
 
 Each text is tokenised whole by a byte-level BPE vocabulary (A) and by a SentencePiece model
-(B).  Where both have a token end and a token that starts with a space follows, the text is
-cut into windows.  A window's alignment depends on its token ids alone, so it is worked out
-once and remembered by them.
+(B).  Two tokens that overlap do so in one stretch of bytes, and each stretch ends where a token
+of either side does.  So the links of a text are read off at those ends, all at once.
 
 How common a link between two tokens is comes from the whole corpus: documents are packed
 into parts, the parts' counts are added up by an ordinary grouping, and each part is given
@@ -13,7 +12,6 @@ the totals of the links that it holds.
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,24 +24,22 @@ from trendline.llm.bpe import PIECES, BytePairCodec
 from trendline.llm.common import map_batches
 from trendline.session import stored
 
-# Windows that a Python worker remembers at most (about 500 bytes each); those not seen of late are
+# Texts that a Python worker remembers at most, as some pages are repeated very often, and how many
+# characters such a text has at most (about 70 kB with its alignment).  Those not seen of late are
 # forgotten first.  Links (distinct ones of each document) in a part.
-REMEMBERED, PART_LINKS = 120_000, 1_000_000
+REMEMBERED, REMEMBERED_CHARS, PART_LINKS = 1_000, 10_000, 1_000_000
 NO_TOKENS = (0, 0, 0, "", b"", b"")
 
 
 class TokenAligner(dict):
-    """Tokenises texts both ways and aligns the tokens; as a dict it remembers windows.
-
-    A window (both id lists, packed) leads to its groups as text and its links.
-    """
+    """Tokenises texts both ways and aligns the tokens; as a dict it remembers the alignments of texts."""
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
         import tiktoken
 
         super().__init__()
-        self.earlier: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.earlier: dict[str, tuple[int, int, int, str, bytes, bytes]] = {}
         codec = BytePairCodec(byte_file)
         if any(later <= earlier for earlier, later in zip(codec.joined, codec.joined[1:])):
             raise ValueError(f"{byte_file} does not number its tokens in the order of merging")
@@ -52,65 +48,50 @@ class TokenAligner(dict):
             token: i for i, token in codec.bytes_of.items() if i not in special})
         self.piece_tokens = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         pieces = self.piece_tokens
-        self.bytes_a = [codec.bytes_of.get(i, b"") for i in range(max(codec.bytes_of) + 1)]
         self.bytes_b = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
                         else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(len(pieces))]
-        self.sizes = [[len(t) for t in ts] for ts in (self.bytes_a, self.bytes_b)]
-        self.length_a, self.length_b = map(np.array, self.sizes)
-        self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in ts]) for ts in (self.bytes_a, self.bytes_b))
+        self.length_a = np.array([len(codec.bytes_of.get(i, b"")) for i in range(max(codec.bytes_of) + 1)])
+        self.length_b = np.array([len(t) for t in self.bytes_b])
+        # Each id as text, followed by what separates it from the next one.
+        ids = range(max(len(self.length_a), len(self.length_b)))
+        self.written = np.array([[f"{i}{mark}".encode() for i in ids] for mark in ",|;"])
 
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+    def __missing__(self, text: str) -> tuple[int, int, int, str, bytes, bytes]:
         if len(self) >= REMEMBERED // 2:  # the other half are earlier ones
             self.earlier = dict(self)
             self.clear()
-        found = self[window] = self.earlier.get(window) or self._align_window(*window)
+        found = self[text] = self.earlier.get(text) or self._align(text)
         return found
 
-    def _align_window(self, ids_a: bytes, ids_b: bytes) -> tuple[str, bytes]:
-        a, b = memoryview(ids_a).cast("i").tolist(), memoryview(ids_b).cast("i").tolist()
-        if len(a) == 1 or len(b) == 1:  # a single token overlaps all of the other side
-            return (f"{','.join(map(str, a))}|{','.join(map(str, b))}",
-                    struct.pack(f"<{len(a) * len(b)}q", *[i << 32 | j for i in a for j in b]))
-        size_a, size_b = self.sizes
-        groups, links, i, j = [], [], 0, 0
-        while i < len(a):
-            first_a, first_b = i, j
-            id_a, id_b = a[i], b[j]
-            ahead = size_a[id_a] - size_b[id_b]  # bytes by which A's end is beyond B's
-            links.append(id_a << 32 | id_b)
-            while ahead:
-                if ahead < 0:
-                    i += 1
-                    id_a = a[i]
-                    ahead += size_a[id_a]
-                else:
-                    j += 1
-                    id_b = b[j]
-                    ahead -= size_b[id_b]
-                links.append(id_a << 32 | id_b)
-            i, j = i + 1, j + 1
-            groups.append(f"{id_a}|{id_b}" if i - first_a == j - first_b == 1 else
-                          f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-        return ";".join(groups), struct.pack(f"<{len(links)}q", *links)
-
     def align(self, text: str | None) -> tuple[int, int, int, str, bytes, bytes]:
         """Numbers of A tokens, B tokens and groups; the groups; distinct links and how often each occurs."""
         if not text:
             return NO_TOKENS
+        return self[text] if len(text) <= REMEMBERED_CHARS else self._align(text)
+
+    def _align(self, text: str) -> tuple[int, int, int, str, bytes, bytes]:
         spaced = " " + text
         a, b = self.byte_tokens.encode_ordinary(spaced), self.piece_tokens.encode(text)
         whole = spaced.encode()
         if self.byte_tokens.decode_bytes(a) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return NO_TOKENS
         a, b = np.array(a, np.int32), np.array(b, np.int32)
-        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
-        cuts = np.intersect1d(ends_a[:-1][self.spaced_a[a[1:]]], ends_b[:-1][self.spaced_b[b[1:]]], assume_unique=True)
-        at_a, at_b = ([0, *((np.searchsorted(ends, cuts) + 1) * 4).tolist(), len(ends) * 4] for ends in (ends_a, ends_b))
-        ids_a, ids_b = a.tobytes(), b.tobytes()
-        windows = [self[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
-        groups = ";".join([groups for groups, _ in windows])
-        pairs, times = np.unique(np.frombuffer(b"".join([links for _, links in windows]), np.int64), return_counts=True)
-        return len(a), len(b), groups.count(";") + 1, groups, pairs.tobytes(), times.astype(np.int32).tobytes()
+        size_a, size_b = self.length_a[a], self.length_b[b]
+        last_a, last_b = np.cumsum(size_a) - 1, np.cumsum(size_b) - 1
+        ends_a, ends_b = np.zeros((2, len(whole)), bool)
+        ends_a[last_a] = ends_b[last_b] = True
+        ends = np.flatnonzero(ends_a | ends_b)
+        links = np.repeat(a, size_a)[ends].astype(np.int64) << 32 | np.repeat(b, size_b)[ends]
+        pairs, times = np.unique(links, return_counts=True)
+        return (len(a), len(b), int(np.count_nonzero(ends_a & ends_b)), self._groups(a, b, ends_b[last_a], ends_a[last_b]),
+                pairs.tobytes(), times.astype(np.int32).tobytes())
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, closes_a: np.ndarray, closes_b: np.ndarray) -> str:
+        """The groups as text, from both sides' tokens and whether each is the last of its group."""
+        written = np.concatenate([self.written[closes_a.astype(int), a], self.written[closes_b * 2, b]])
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
+        return written[order].tobytes().translate(None, b"\0")[:-1].decode()
 
 
 @lru_cache(maxsize=1)
