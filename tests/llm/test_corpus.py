@@ -324,3 +324,16 @@ def test_contamination_runs_without_python(spark, docs, capsys):
     decontaminate.contamination(docs, items).explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "MapInArrow" not in plan and "Python" not in plan
+
+
+def test_contamination_reads_each_text_once(spark, docs, capsys):
+    items = spark.createDataFrame([(1, "one")], "item_id long, text string")
+    decontaminate.contamination(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert "n_words" in plan and "text#" not in plan  # words were counted when the passages were looked up
+
+
+def test_words_end_at_every_other_ascii_character(spark):
+    texts = [f"{chr(i)}Ab{chr(i)}Ç{chr(i)}{chr(i)}9" for i in range(200)] + [None, "", " "]
+    found = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", common.words(F.col("text")))
+    assert dict(found.collect()) == {i: _words(text) for i, text in enumerate(texts)}

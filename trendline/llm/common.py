@@ -11,29 +11,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Words are runs of a-z, 0-9 and every character beyond ASCII, after A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+NO_WORD = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 # Bytes of UTF-8 text to lower-case word bytes, everything else to a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                     for b in range(256))
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A-Z lower-cased and every other character as it was; null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-
-
 def words(text: Column) -> Column:
     """The lower-cased words of a text in order; null has none."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
+    # Splitting at single spaces takes a fifth of the time of a regular expression.
+    spaced = F.translate(F.coalesce(text, F.lit("")), UPPER + NO_WORD, LOWER + " " * len(NO_WORD))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:
     """How many words a text has; null has none."""
-    # Words are as many in either case, so the text need not be lower-cased for it.
-    return F.coalesce(F.regexp_count(text, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def word_list(text: str | None) -> list[bytes]:

@@ -56,20 +56,36 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                    item_col: str = "item_id", item_text_col: str = "text",
                    broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Every occurrence of a benchmark window: ``id, text_key, item, start, m`` (words from 0)."""
+    return hits_and_word_counts(docs, benchmark, id_col, text_col, item_col, item_text_col, broadcast_rows)[0]
+
+
+def hits_and_word_counts(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         item_col: str = "item_id", item_text_col: str = "text",
+                         broadcast_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`benchmark_hits` and those of :func:`word_counts`, from the same pass over the texts."""
     windows = stored(benchmark_windows(benchmark, item_col, item_text_col))
     tokens = windows.select("s", F.explode("shingles").alias("shingle")).distinct()
     sizes = {r["s"]: r["n"] for r in tokens.groupBy("s").agg(F.count("*").alias("n")).collect()}
     base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
                        words(F.col(text_col)).alias("words"))
-    wanted = tokens.select("shingle")
+    wanted = tokens.select("shingle", F.lit(True).alias("wanted"))
     if sum(sizes.values()) <= broadcast_rows:
         wanted = F.broadcast(wanted)
-    # One pass per shingle length; lengths below five only exist for items that short.
-    found = [base.select("id", "text_key", F.posexplode(_shingles(F.col("words"), s)).alias("pos", "shingle"))
-             .join(wanted, "shingle", "left_semi") for s in sorted(sizes)]
-    if not found:
-        found = [base.select("id", "text_key", F.lit(0).alias("pos"), F.lit("").alias("shingle")).limit(0)]
-    postings = stored(reduce(DataFrame.unionByName, found).distinct())
+    # One pass per shingle length; lengths below five only exist for items that short.  The first pass
+    # also keeps a row for each document, with a text that no shingle can be and its number of words.
+    first, *others = sorted(sizes, reverse=True) or [SHINGLE]
+    itself = F.concat(F.lit(" "), F.col("text_key").cast("string"))
+    found = [base.select("id", "text_key", F.size("words").alias("n_words"), F.posexplode(
+                 F.concat(_shingles(F.col("words"), first), F.array(itself))).alias("pos", "shingle"))
+             .join(wanted, "shingle", "left").filter(F.col("wanted") | F.col("shingle").startswith(" "))]
+    found += [base.select("id", "text_key", F.lit(0).alias("n_words"),
+                          F.posexplode(_shingles(F.col("words"), s)).alias("pos", "shingle"))
+              .join(wanted, "shingle", "left_semi") for s in others]
+    kept = stored(reduce(DataFrame.unionByName, [f.select("id", "text_key", "n_words", "pos", "shingle")
+                                                 for f in found]))
+    counts = kept.filter(F.col("shingle").startswith(" ")).select(
+        "id", "text_key", F.col("n_words").cast("long").alias("n_words"))
+    postings = kept.filter(~F.col("shingle").startswith(" ")).select("id", "text_key", "pos", "shingle").distinct()
 
     rarity = postings.groupBy("shingle").agg(F.count("*").alias("n"))
     tokens_of = windows.select("*", F.posexplode("shingles").alias("offset", "shingle"))
@@ -91,7 +107,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         there = postings.select(F.col("id").alias("p_id"), F.col("text_key").alias("p_key"), "pos", "shingle")
         maybe = maybe.join(there, maybe["id"].eqNullSafe(there["p_id"]) & (maybe["text_key"] == there["p_key"])
                            & (maybe["at"] == there["pos"]) & (maybe[end] == there["shingle"]), "left_semi")
-    return maybe.select("id", "text_key", "item", "start", "m")
+    return maybe.select("id", "text_key", "item", "start", "m"), counts
 
 
 def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,7 +126,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``contaminated``.  Null and empty texts have no words.  Repeated rows each get a row;
     an empty benchmark leaves every document clean.
     """
-    hits = stored(benchmark_hits(docs, benchmark, id_col, text_col, item_col, item_text_col, broadcast_rows))
+    hits, base = hits_and_word_counts(docs, benchmark, id_col, text_col, item_col, item_text_col, broadcast_rows)
+    hits = stored(hits)
     spans = hits.groupBy("id", "text_key", "start").agg(F.max(F.col("start") + F.col("m")).alias("end"))
     before = (Window.partitionBy("id", "text_key").orderBy("start")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -122,7 +139,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   F.array_join(F.sort_array(F.collect_list("item")), ",").alias("items")))
     found = covered.join(items, same_document(covered, items)).select(
         covered["id"], covered["text_key"], "n_hit", "n_items", "items")
-    base = word_counts(docs, id_col, text_col)
     return base.join(found, same_document(base, found), "left").select(
         base["id"].alias(id_col), "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
